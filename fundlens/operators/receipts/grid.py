@@ -1,0 +1,163 @@
+"""Balancete receipts read from the cell grid by row distance.
+
+Both extractors start at every first-sheet cell whose trimmed, upper-cased text starts with
+``PARTICIPANTE`` (at row ``r``) and look at rows around it. "Right neighbour" is the cell in
+the next column of the same row (blank cells are not landed, so a blank neighbour is absent).
+Bounded row ranges are expanded into one row per (participant, row) and equi-joined on
+(document, row) with small per-row summaries, so work spreads by row, never by document.
+
+``block_receipts``, one record per participant block:
+
+- the block runs from ``r`` for at most 60 rows and stops before the next row *containing*
+  ``PARTICIPANTE``;
+- the key is the block's first masked tax id (row by row, left to right);
+- the word ``ETF`` anywhere in the block makes the protocol the sentinel; otherwise the
+  protocol is ``SCW`` and 6+ digits (upper-cased) found up to three cells right of, or one
+  cell below, the first cell containing ``PROTOCOLO`` that has one; else the block's first
+  ``SCW`` number; else ``''``;
+- the period comes from rows ``r-15..r``: in the first row holding a cell containing
+  ``COMPET`` whose value can be read, the first such cell's right neighbour, or without one
+  the first non-blank of the three cells below; it is read as ``YYYY-MM`` (filing profile),
+  else kept as written.
+
+``nearby_receipts``, one record per participant label with a key:
+
+- the key is the first masked tax id in rows ``r..r+5``;
+- the protocol is the right neighbour of the first cell starting with ``Nº PROTOCOLO`` in
+  the earliest such row within ``r-15..r+14`` (it may belong to the previous receipt);
+- the period is the right neighbour of the first cell starting with ``COMPETÊNCIA`` in the
+  earliest such row within ``r-15..r``, as ``MM/YYYY`` when it reads as a date or month,
+  else as written. Missing fields are ``''``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fundlens import SENTINEL
+from fundlens.functions.keys import MASKED_KEY_PATTERN, cnpj_num, mask_digits
+from fundlens.functions.periods import find_period_filing
+from fundlens.functions.times import month_of_date
+
+SCW_PATTERN = r"(?i)(SCW\d{6,})"
+BLOCK_ROWS = 60
+LOOK_BACK = 15
+
+
+def _sheet0(cells: DataFrame) -> DataFrame:
+    return (cells.filter(F.col("sheet") == 0)
+                 .select("doc_id", "row", "col", "text", F.upper("text").alias("up")))
+
+
+def _participants(c: DataFrame) -> DataFrame:
+    return c.filter(F.col("up").startswith("PARTICIPANTE")).select("doc_id", F.col("row").alias("r"), F.col("col").alias("c"))
+
+
+def _rows(anchors: DataFrame, lo: Column, hi: Column) -> DataFrame:
+    """One row per anchor and grid row in ``[lo, hi]``, as column ``row``."""
+    return anchors.withColumn("row", F.explode(F.sequence(lo, hi)))
+
+
+def _scw(text: Column) -> Column:
+    return F.when(text.rlike(SCW_PATTERN), F.upper(F.regexp_extract(text, SCW_PATTERN, 1)))
+
+
+def _row_firsts(c: DataFrame) -> DataFrame:
+    """Per (doc_id, row): first masked key, first SCW number, ETF flag, participant word."""
+    key = F.regexp_extract("text", f"({MASKED_KEY_PATTERN})", 1)
+    return c.groupBy("doc_id", "row").agg(
+        F.min(F.when(key != "", F.struct(F.col("col"), key.alias("v"))))["v"].alias("key"),
+        F.min(F.when(_scw(F.col("text")).isNotNull(), F.struct(F.col("col"), _scw(F.col("text")).alias("v"))))["v"].alias("scw"),
+        F.bool_or(F.col("text").rlike(r"(?i)\bETF\b")).alias("etf"),
+        F.bool_or(F.col("up").contains("PARTICIPANTE")).alias("has_participant"),
+    )
+
+
+def _neighbour(labels: DataFrame, c: DataFrame, drow: int, dcol: int, name: str) -> DataFrame:
+    other = c.select("doc_id", (F.col("row") - drow).alias("row"), (F.col("col") - dcol).alias("col"),
+                     F.col("text").alias(name))
+    return labels.join(other, ["doc_id", "row", "col"], "left")
+
+
+def _labelled_scw(c: DataFrame) -> DataFrame:
+    """Per (doc_id, row): the SCW number found right of (1-3 cells) or below the first cell
+    containing PROTOCOLO that has one."""
+    labels = c.filter(F.col("up").contains("PROTOCOLO")).select("doc_id", "row", "col")
+    for d in (1, 2, 3):
+        labels = _neighbour(labels, c, 0, d, f"_r{d}")
+    labels = _neighbour(labels, c, 1, 0, "_below")
+    found = F.coalesce(_scw(F.col("_r1")), _scw(F.col("_r2")), _scw(F.col("_r3")), _scw(F.col("_below")))
+    return (labels.filter(found.isNotNull())
+                  .groupBy("doc_id", "row")
+                  .agg(F.min(F.struct(F.col("col"), found.alias("v")))["v"].alias("labelled")))
+
+
+def _first_in_rows(anchors: DataFrame, per_row: DataFrame, value: str, lo: Column, hi: Column,
+                   out: str) -> DataFrame:
+    """For each anchor (doc_id, r, c), ``value`` of the earliest row in ``[lo, hi]``."""
+    rows = per_row.filter(F.col(value).isNotNull()).select("doc_id", "row", value)
+    hits = _rows(anchors, lo, hi).join(rows, ["doc_id", "row"], "inner")
+    firsts = hits.groupBy("doc_id", "r", "c").agg(F.min(F.struct("row", value))[value].alias(out))
+    return anchors.join(firsts, ["doc_id", "r", "c"], "left")
+
+
+def block_receipts(cells: DataFrame) -> DataFrame:
+    """``doc_id``, ``r``, ``c``, ``CNPJ``, ``Balancete_Protocolo``, ``Balancete_Competencia``
+    for every participant block of Balancete workbooks (key may be null)."""
+    c = _sheet0(cells)
+    anchors = _participants(c)
+    rows = _row_firsts(c)
+    ends = _first_in_rows(anchors, rows.select("doc_id", "row", F.when(F.col("has_participant"), F.col("row")).alias("p")),
+                          "p", F.col("r") + 1, F.col("r") + BLOCK_ROWS, "_end")
+    blocks = ends.withColumn("_end", F.coalesce(F.col("_end"), F.col("r") + BLOCK_ROWS))
+    hi = F.col("_end") - 1
+    out = _first_in_rows(blocks, rows, "key", F.col("r"), hi, "_key")
+    out = _first_in_rows(out, rows.select("doc_id", "row", F.when(F.col("etf"), F.lit(True)).alias("etf")),
+                         "etf", F.col("r"), hi, "_etf")
+    out = _first_in_rows(out, _labelled_scw(c), "labelled", F.col("r"), hi, "_labelled")
+    out = _first_in_rows(out, rows, "scw", F.col("r"), hi, "_scw")
+    out = _first_in_rows(out, _period_rows(c), "period", F.col("r") - LOOK_BACK, F.col("r"), "_period")
+    protocol = (F.when(F.coalesce(F.col("_etf"), F.lit(False)), F.lit(SENTINEL))
+                .otherwise(F.coalesce(F.col("_labelled"), F.col("_scw"), F.lit(""))))
+    period = F.coalesce(find_period_filing(F.col("_period")), F.col("_period"), F.lit(""))
+    return out.select("doc_id", "r", "c", mask_digits(cnpj_num(F.col("_key"))).alias("CNPJ"),
+                      protocol.alias("Balancete_Protocolo"), period.alias("Balancete_Competencia"))
+
+
+def _period_rows(c: DataFrame) -> DataFrame:
+    """Per (doc_id, row): value of the row's first cell containing COMPET (right neighbour,
+    else first of the three cells below), when there is one."""
+    first = (c.filter(F.col("up").contains("COMPET"))
+              .groupBy("doc_id", "row").agg(F.min("col").alias("col")))
+    labels = _neighbour(first, c, 0, 1, "_right")
+    for d in (1, 2, 3):
+        labels = _neighbour(labels, c, d, 0, f"_b{d}")
+    val = F.coalesce(F.col("_right"), F.col("_b1"), F.col("_b2"), F.col("_b3"))
+    return labels.select("doc_id", "row", F.trim(val).alias("period"))
+
+
+def nearby_receipts(cells: DataFrame) -> DataFrame:
+    """``doc_id``, ``r``, ``c``, ``CNPJ``, ``Balancete_Protocolo``, ``Balancete_Competencia``
+    for every participant label with a key in the next rows."""
+    c = _sheet0(cells)
+    anchors = _participants(c)
+    rows = _row_firsts(c)
+    out = _first_in_rows(anchors, rows, "key", F.col("r"), F.col("r") + 5, "_key")
+
+    def labelled_right(prefix: str, name: str) -> DataFrame:
+        first = (c.filter(F.col("up").startswith(prefix))
+                  .groupBy("doc_id", "row").agg(F.min("col").alias("col")))
+        lab = _neighbour(first, c, 0, 1, "_right")
+        return lab.select("doc_id", "row", F.struct(F.col("_right").alias("v")).alias(name))
+
+    out = _first_in_rows(out, labelled_right("Nº PROTOCOLO", "proto"), "proto",
+                         F.greatest(F.col("r") - LOOK_BACK, F.lit(0)), F.col("r") + 14, "_proto")
+    out = _first_in_rows(out, labelled_right("COMPETÊNCIA", "comp"), "comp",
+                         F.greatest(F.col("r") - LOOK_BACK, F.lit(0)), F.col("r"), "_comp")
+    raw_period = F.col("_comp.v")
+    period = F.coalesce(month_of_date(raw_period), F.trim(raw_period), F.lit(""))
+    return (out.filter(F.col("_key").isNotNull())
+               .select("doc_id", "r", "c", mask_digits(cnpj_num(F.col("_key"))).alias("CNPJ"),
+                       F.coalesce(F.trim(F.col("_proto.v")), F.lit("")).alias("Balancete_Protocolo"),
+                       period.alias("Balancete_Competencia")))

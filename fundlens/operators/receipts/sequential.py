@@ -1,0 +1,137 @@
+"""Balancete receipts from landed workbook cells, read as label and value pairs in order.
+
+The first sheet's cells are read in reading order. Labels are case-insensitive prefixes:
+
+- ``PROTOCOLO DE CONFIRMA`` and ``PARTICIPANTE`` are *boundaries*: the record gathered so far
+  is emitted if it has a key and a protocol (then it starts afresh); otherwise its fields carry
+  over. ``PARTICIPANTE`` then takes the first masked tax id in the next 11 cells, if any.
+- ``NOME DO ARQUIVO``, ``COMPET``, ``STATUS`` and the protocol anchors (``Nº PROTOCOLO``,
+  ``N° PROTOCOLO``, ``NO PROTOCOLO``, ``Nº DO PROTOCOLO``, ``N° DO PROTOCOLO``) *consume* the
+  next cell as their value, even when it looks like a label. A file name gives a period from
+  its six-digit run, ``COMPET`` an ``MM/YYYY`` (or the month of a ``DD/MM/YYYY``), ``STATUS``
+  its value; the protocol, less a trailing ``.0``, always overwrites.
+- The end of the sheet is a boundary too. A record's period is the file-name period, else
+  the labelled period, else ``''``; a missing status is ``''``.
+
+As a Spark plan: which cells are consumed follows from runs of consuming labels (a chunked
+scan); boundaries cut the cells into *segments* (a chunked running count); each segment is
+reduced to its last values; a segment holding both a key and a protocol always closes a
+record, so segments are grouped into short *chains* that end at such a segment, and each
+chain is folded with ``aggregate``. Records keep the position of the segment that closed them.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fundlens.functions.keys import MASKED_KEY_PATTERN, cnpj_num, mask_digits
+from fundlens.functions.periods import filename_period
+from fundlens.operators.receipts.anchored import strip_float_suffix
+from fundlens.operators.scan import DEFAULT_CHUNK, fill_nearest, prefix_sum
+
+ANCHORS_UPPER = ("Nº PROTOCOLO", "N° PROTOCOLO", "NO PROTOCOLO", "Nº DO PROTOCOLO", "N° DO PROTOCOLO")
+"""Upper-case prefixes of a protocol anchor."""
+
+KEY_LOOKAHEAD = 11
+"""How many cells after ``PARTICIPANTE`` may hold the tax id."""
+
+BALANCETE_COLUMNS = ("CNPJ", "Balancete_Protocolo", "Balancete_Competencia", "Balancete_Status")
+
+
+def _starts(c: Column, prefixes) -> Column:
+    out = F.lit(False)
+    for p in prefixes:
+        out = out | c.startswith(p)
+    return out
+
+
+def _kind(up: Column) -> Column:
+    return (F.when(up.startswith("PROTOCOLO DE CONFIRMA"), F.lit("confirm"))
+            .when(up.startswith("PARTICIPANTE"), F.lit("participant"))
+            .when(up.startswith("NOME DO ARQUIVO"), F.lit("file"))
+            .when(up.startswith("COMPET"), F.lit("period"))
+            .when(up.startswith("STATUS"), F.lit("status"))
+            .when(_starts(up, ANCHORS_UPPER), F.lit("protocol")))
+
+
+def _labelled_period(val: Column) -> Column:
+    mm_yyyy = r"(\b\d{2}/\d{4}\b)"
+    dated = r"\b(\d{2})/(\d{2})/(\d{4})\b"
+    return F.when(val.rlike(mm_yyyy), F.regexp_extract(val, mm_yyyy, 1)).when(
+        val.rlike(dated), F.concat(F.regexp_extract(val, dated, 2), F.lit("/"), F.regexp_extract(val, dated, 3)))
+
+
+def sequential_receipts(cells: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
+    """``cells``: landed cells of Balancete workbooks. Returns every record with ``doc_id`` and
+    ``seq`` (its order within the document): ``CNPJ``, ``Balancete_Protocolo``,
+    ``Balancete_Competencia``, ``Balancete_Status``."""
+    c = (cells.filter(F.col("sheet") == 0)
+              .select("doc_id", "pos", "text")
+              .withColumn("kind", _kind(F.upper("text")))
+              .withColumn("_consuming", F.col("kind").isin("file", "period", "status", "protocol")))
+    key = F.regexp_extract("text", f"({MASKED_KEY_PATTERN})", 1)
+    scans = fill_nearest(c, ["doc_id"], "pos", {
+        "_run_from": F.when(~F.col("_consuming"), F.col("pos")),
+    }, direction="before", include_current=True, chunk_size=chunk_size)
+    scans = fill_nearest(scans, ["doc_id"], "pos", {
+        "_next": F.struct(F.col("pos").alias("p"), F.col("text").alias("t")),
+        "_next_key": F.when(key != "", F.struct(F.col("pos").alias("p"), key.alias("k"))),
+    }, direction="after", include_current=False, chunk_size=chunk_size)
+    run_start = F.coalesce(F.col("_run_from"), F.lit(0))
+    scans = scans.withColumn(
+        "_takes_value", F.col("_consuming") & (((F.col("pos") - run_start - 1) % 2) == 0))
+    scans = fill_nearest(scans, ["doc_id"], "pos", {
+        "_prev_takes": F.struct(F.col("_takes_value").alias("v")),
+    }, direction="before", include_current=False, chunk_size=chunk_size)
+    visited = scans.filter(~F.coalesce(F.col("_prev_takes.v"), F.lit(False)) & F.col("kind").isNotNull())
+
+    val = F.coalesce(F.col("_next.t"), F.lit(""))
+    kind = F.col("kind")
+    events = visited.select(
+        "doc_id", "pos",
+        kind.isin("confirm", "participant").alias("boundary"),
+        F.when((kind == "participant") & F.col("_next_key").isNotNull()
+               & (F.col("_next_key.p") - F.col("pos") <= KEY_LOOKAHEAD),
+               cnpj_num(F.col("_next_key.k"))).alias("key"),
+        F.when(kind == "protocol", strip_float_suffix(val)).alias("protocol"),
+        F.when(kind == "file", filename_period(val)).alias("file_period"),
+        F.when(kind == "period", _labelled_period(val)).alias("period"),
+        F.when((kind == "status") & (val != ""), val).alias("status"),
+    )
+    events = prefix_sum(events, ["doc_id"], [F.floor(F.col("pos") / F.lit(chunk_size))], ["pos"],
+                        F.col("boundary").cast("long"), "seg")
+
+    def last_of(c: str) -> Column:
+        return F.max(F.when(F.col(c).isNotNull(), F.struct("pos", c)))[c].alias(c)
+
+    segs = events.groupBy("doc_id", "seg").agg(
+        F.max(F.when(F.col("boundary"), F.col("key"))).alias("key"),
+        last_of("protocol"), last_of("file_period"), last_of("period"), last_of("status"))
+    complete = F.col("key").isNotNull() & F.coalesce(F.col("protocol") != "", F.lit(False))
+    segs = prefix_sum(segs.withColumn("_closes", complete), ["doc_id"],
+                      [F.floor(F.col("seg") / F.lit(chunk_size))], ["seg"],
+                      F.col("_closes").cast("long"), "chain", inclusive=False)
+
+    fields = ["key", "protocol", "file_period", "period", "status"]
+    empty = F.struct(*[F.lit(None).cast("string").alias(f) for f in fields])
+    record_type = "struct<seq:bigint,key:string,protocol:string,file_period:string,period:string,status:string>"
+    init = F.struct(empty.alias("s"), F.array().cast(f"array<{record_type}>").alias("out"))
+
+    def step(acc: Column, x: Column) -> Column:
+        merged = F.struct(*[F.coalesce(x[f], acc["s"][f]).alias(f) for f in fields])
+        done = merged["key"].isNotNull() & F.coalesce(merged["protocol"] != "", F.lit(False))
+        rec = F.struct(x["seg"].alias("seq"), *[merged[f].alias(f) for f in fields])
+        return F.struct(F.when(done, empty).otherwise(merged).alias("s"),
+                        F.when(done, F.array_append(acc["out"], rec)).otherwise(acc["out"]).alias("out"))
+
+    chains = segs.groupBy("doc_id", "chain").agg(
+        F.array_sort(F.collect_list(F.struct("seg", *fields))).alias("_segs"))
+    recs = chains.select("doc_id", F.explode(F.aggregate("_segs", init, step)["out"]).alias("r"))
+    r = F.col("r")
+    return recs.select(
+        "doc_id", r["seq"].alias("seq"),
+        mask_digits(r["key"]).alias("CNPJ"),
+        r["protocol"].alias("Balancete_Protocolo"),
+        F.coalesce(F.nullif(r["file_period"], F.lit("")), F.nullif(r["period"], F.lit("")), F.lit("")).alias("Balancete_Competencia"),
+        F.coalesce(F.nullif(r["status"], F.lit("")), F.lit("")).alias("Balancete_Status"))
