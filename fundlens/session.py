@@ -1,7 +1,10 @@
 """Session settings the jobs rely on.
 
 Jobs that write intermediate or output tables put them under the shared folder that the
-cluster names in ``spark.checkpoint.dir``; they never fall back to a machine-local folder.
+cluster names in ``spark.checkpoint.dir``. When a session names none, the jobs fall back to a
+folder inside the session's table warehouse (``spark.sql.warehouse.dir``, which a cluster keeps
+on shared storage) and register it as the checkpoint folder; they never pick a machine-local
+temporary folder themselves.
 """
 
 from __future__ import annotations
@@ -10,19 +13,26 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+FALLBACK = "_fundlens_shared"
+
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or set on the SparkContext)."""
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
+    """The shared folder: ``spark.checkpoint.dir``, else the SparkContext's checkpoint folder,
+    else ``<warehouse>/_fundlens_shared`` (then also set as the checkpoint folder)."""
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs that land tables need a shared folder"
-        )
+        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/" + FALLBACK
+        spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint`` usable: the SparkContext gets the shared folder unless it
+    already has a checkpoint folder."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+
+
 def output_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared folder, e.g. ``output_path(spark, "reports")``."""
     return "/".join([shared_dir(spark), "fundlens", *parts])
