@@ -27,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fundlens.functions.text import fold, py_strip
+from fundlens.functions.text import fold, let, py_strip
 
 MONTHS_PT = {
     # Portuguese month names and abbreviations (folded, upper case) and their month numbers.
@@ -49,7 +49,7 @@ SENTINEL_UPPER = "NÃO POSSUI"
 
 
 def _months_map() -> Column:
-    return F.create_map(*[x for k, v in MONTHS_PT.items() for x in (F.lit(k), F.lit(v))])
+    return F.expr("map(" + ", ".join(f"'{k}', {v}" for k, v in MONTHS_PT.items()) + ")")
 
 
 def _int(s: Column) -> Column:
@@ -90,7 +90,10 @@ def _yyyy_mm(year: Column, month: Column) -> Column:
 
 
 def find_period_document(text: Column) -> Column:
-    t = fold(text)
+    return let(fold(text), _document_rules)
+
+
+def _document_rules(t: Column) -> Column:
     r1 = _rule(t, r"\b(\d{1,2})[/\-](\d{4})\b",
                lambda g: F.when(_valid_month(_int(g(1))), _yyyy_mm(g(2), _int(g(1)))))
     r2 = _rule(t, r"\b(\d{4})[/\-](\d{1,2})\b",
@@ -106,9 +109,11 @@ def _mm_yyyy_int(month: Column, year: Column) -> Column:
 
 
 def find_period_loose(text: Column) -> Column:
-    t = fold(text)
-    t = F.translate(t, ".-\\", "///")
-    t = py_strip(F.regexp_replace(t, "  ", " "))
+    t = F.translate(fold(text), ".-\\", "///")
+    return let(py_strip(F.regexp_replace(t, "  ", " ")), _loose_rules)
+
+
+def _loose_rules(t: Column) -> Column:
     months = _months_map()
     r1 = _rule(t, r"(\d{2})/(\d{2})/(\d{4})",
                lambda g: F.when(_valid_month(_int(g(2))), _mm_yyyy_int(_int(g(2)), g(3))))
@@ -116,7 +121,7 @@ def find_period_loose(text: Column) -> Column:
                lambda g: F.when(_valid_month(_int(g(1))), _mm_yyyy_int(_int(g(1)), g(2))))
 
     def word_rule(g):
-        word = fold(g(1))
+        word = g(1)
         month = F.coalesce(F.try_element_at(months, word),
                            F.try_element_at(months, F.substring(word, 1, 3)))
         year = F.when(F.length(g(2)) == 2, _int(g(2)) + 2000).otherwise(_int(g(2)))

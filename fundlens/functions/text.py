@@ -30,6 +30,8 @@ def _fold_table() -> tuple[str, str, dict[str, str]]:
         if 0xD800 <= cp <= 0xDFFF:
             continue
         ch = chr(cp)
+        if not unicodedata.decomposition(ch):
+            continue
         kept = "".join(c for c in unicodedata.normalize("NFKD", ch) if ord(c) < 128)
         if not kept:
             continue
@@ -46,11 +48,24 @@ def py_strip(c: Column) -> Column:
     return F.regexp_replace(c, rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
 
 
+def _sql_string(s: str) -> str:
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+@functools.lru_cache(maxsize=1)
+def _multi_parts() -> tuple[str, str]:
+    """(regex class of the one-to-many characters, SQL text of their literal map)."""
+    _, _, multi = _fold_table()
+    klass = "[" + "".join(re.escape(ch) for ch in multi) + "]"
+    pairs = ", ".join(f"{_sql_string(k)}, {_sql_string(v)}" for k, v in multi.items())
+    return klass, f"map({pairs})"
+
+
 def _fold_ascii(c: Column) -> Column:
-    src, dst, multi = _fold_table()
+    src, dst, _ = _fold_table()
+    klass, map_sql = _multi_parts()
     s = F.coalesce(c.cast("string"), F.lit(""))
-    multi_class = "[" + "".join(re.escape(ch) for ch in multi) + "]"
-    multi_map = F.create_map(*[F.lit(x) for kv in multi.items() for x in kv])
+    multi_map = F.expr(map_sql)
     expanded = F.array_join(
         F.transform(
             F.regexp_extract_all(s, F.lit(r"(?s)(.)"), 1),
@@ -58,11 +73,17 @@ def _fold_ascii(c: Column) -> Column:
         ),
         "",
     )
-    s = F.when(s.rlike(multi_class), expanded).otherwise(s)
+    s = F.when(s.rlike(klass), expanded).otherwise(s)
     s = F.translate(s, src, dst)
     return F.regexp_replace(s, r"[^\x{00}-\x{7F}]", "")
 
 
+def let(value: Column, body) -> Column:
+    """``body(v)`` with ``value`` computed once and bound to ``v`` (a one-element
+    ``transform``), so a large expression is not copied into every place it is used."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def fold(c: Column) -> Column:
     """NFKD, ASCII only, trimmed, upper case; null gives ``''``. Idempotent."""
     return F.upper(py_strip(_fold_ascii(c)))
