@@ -17,8 +17,8 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WHITESPACE_CLASS = r"[\p{javaWhitespace}\x{85}\x{A0}\x{2007}\x{202F}]"
-"""Characters that Python's ``str.strip`` removes, as a Java regex class."""
+WHITESPACE = "".join(ch for ch in map(chr, range(0x110000)) if ch.isspace())
+"""Every character that Python's ``str.strip`` removes (derived from ``str.isspace``)."""
 
 
 @functools.lru_cache(maxsize=1)
@@ -45,7 +45,7 @@ def _fold_table() -> tuple[str, str, dict[str, str]]:
 
 def py_strip(c: Column) -> Column:
     """Remove outer white space as Python's ``str.strip`` does (Unicode aware)."""
-    return F.regexp_replace(c, rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def _sql_string(s: str) -> str:

@@ -1,7 +1,8 @@
 """Landing workbook cells.
 
 Decoded workbooks arrive as one row per cell, untrimmed, with copies of re-delivered cells.
-Landing keeps each (doc_id, sheet, row, col) once, drops blank cells, trims the text and numbers
+Landing keeps each (doc_id, sheet, row, col) once (re-delivered copies are equal in every
+column), drops blank cells, trims the text and numbers
 each document's cells 1, 2, 3, ... in reading order (sheet, row, col) as ``pos``. Extractors
 work on ``pos`` so that "next cell" and "nearest earlier label" have a meaning.
 
@@ -36,8 +37,7 @@ def land_cells(cells: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> Data
                  .select("doc_id", "sheet", "row", "col", py_strip(F.col("text")).alias("text"))
                  .withColumn("_rb", rb)
                  .repartition("doc_id", "sheet", "_rb"))
-    unique = (kept.groupBy("doc_id", "sheet", "_rb", "row", "col")
-                  .agg(F.min("text").alias("text")))
+    unique = kept.groupBy("doc_id", "sheet", "_rb", "row", "col", "text").agg()
     numbered = number_rows(unique, ["doc_id"], [F.col("sheet"), F.col("_rb")],
                            ["sheet", "row", "col"], out="pos")
     return numbered.select(*LANDED_COLUMNS)
