@@ -10,6 +10,12 @@ with one row per chunk (the classic two-level prefix scan):
 - ``fill_nearest``: for every row, the nearest non-null value at or before (or after) it.
 
 Both give exactly the result of the single-window version, whatever the chunk size.
+
+Plan shape: the rows are shuffled once by (partition, chunk) and windowed there; each chunk's
+summary is read off the windowed rows themselves (its first row in scan order), so the big
+side is never aggregated or shuffled a second time. The joins back are inner joins on columns
+that both branches constrain alike, so Spark reuses the one shuffle for both branches. Rows
+whose partition value is null belong to no document and are left out.
 """
 
 from __future__ import annotations
@@ -22,6 +28,11 @@ from pyspark.sql import functions as F
 DEFAULT_CHUNK = 1 << 16
 
 
+def _bucket(c: Column) -> Column:
+    """A never-null long bucket id (null sorts first, as in ascending order)."""
+    return F.coalesce(c.cast("long"), F.lit(-1).cast("long"))
+
+
 def prefix_sum(df: DataFrame, part: Sequence[str], bucket: Sequence[Column],
                order: Sequence[str], value: Column, out: str, inclusive: bool = True) -> DataFrame:
     """Add ``out``: the running sum of ``value`` within ``part`` in ``order`` (the row itself
@@ -33,17 +44,24 @@ def prefix_sum(df: DataFrame, part: Sequence[str], bucket: Sequence[Column],
     table of bucket totals.
     """
     names = [f"_b{i}" for i in range(len(bucket))]
-    with_b = df.withColumns({n: b for n, b in zip(names, bucket)}).withColumn("_x", value)
-    totals = with_b.groupBy(*part, *names).agg(F.sum("_x").alias("_t"))
+    keyed = (df.withColumns({n: _bucket(b) for n, b in zip(names, bucket)})
+               .withColumn("_x", value))
+    w = Window.partitionBy(*part, *names).orderBy(*order)
+    local = keyed.withColumns({
+        "_run": F.coalesce(F.sum("_x").over(
+            w.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)), F.lit(0)),
+        "_tot": F.coalesce(F.sum("_x").over(
+            w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)), F.lit(0)),
+        "_rn": F.row_number().over(w),
+    })
     w_off = (Window.partitionBy(*part).orderBy(*names)
              .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select(*part, *names,
-                            F.coalesce(F.sum("_t").over(w_off), F.lit(0)).alias("_off"))
-    w_in = (Window.partitionBy(*part, *names).orderBy(*order)
-            .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
-    return (with_b.join(offsets, on=[*part, *names], how="inner")
-                  .withColumn(out, F.col("_off") + F.coalesce(F.sum("_x").over(w_in), F.lit(0)))
-                  .drop("_off", "_x", *names))
+    offsets = (local.filter(F.col("_rn") == 1)
+                    .select(*part, *names,
+                            F.coalesce(F.sum("_tot").over(w_off), F.lit(0)).alias("_off")))
+    return (local.join(offsets, on=[*part, *names], how="inner")
+                 .withColumn(out, F.col("_off") + F.col("_run"))
+                 .drop("_off", "_x", "_run", "_tot", "_rn", *names))
 
 
 def number_rows(df: DataFrame, part: Sequence[str], bucket: Sequence[Column],
@@ -63,32 +81,28 @@ def fill_nearest(df: DataFrame, part: Sequence[str], pos: str, values: Mapping[s
     if direction not in ("before", "after"):
         raise ValueError("direction must be 'before' or 'after'")
     before = direction == "before"
-    chunk = F.floor(F.col(pos) / F.lit(chunk_size))
     tmp = {name: f"_v_{name}" for name in values}
-    base = df.withColumn("_chunk", chunk).withColumns({tmp[n]: v for n, v in values.items()})
+    base = (df.withColumn("_chunk", _bucket(F.floor(F.col(pos) / F.lit(chunk_size))))
+              .withColumns({tmp[n]: v for n, v in values.items()}))
 
-    end = 0 if include_current else -1
-    w_local = (Window.partitionBy(*part, "_chunk")
-               .orderBy(F.col(pos).asc() if before else F.col(pos).desc())
-               .rowsBetween(Window.unboundedPreceding, end))
+    # Scan order: ascending positions to look before, descending to look after.
+    w = Window.partitionBy(*part, "_chunk").orderBy(F.col(pos).asc() if before else F.col(pos).desc())
+    upto = w.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     local = base.withColumns({
-        f"_l_{n}": F.last(F.col(t), ignorenulls=True).over(w_local) for n, t in tmp.items()
+        **{f"_l_{n}": F.last(F.col(t), ignorenulls=True).over(upto) for n, t in tmp.items()},
+        # The chunk's last value in scan order: what it hands on to the following chunks.
+        **{f"_s_{n}": F.last(F.col(t), ignorenulls=True).over(whole) for n, t in tmp.items()},
+        "_rn": F.row_number().over(w),
     })
-
-    edge = F.max if before else F.min
-    summary = base.groupBy(*part, "_chunk").agg(*[
-        edge(F.when(F.col(t).isNotNull(), F.struct(F.col(pos).alias("p"), F.col(t).alias("v"))))
-        .alias(f"_s_{n}")
-        for n, t in tmp.items()
-    ])
     w_carry = (Window.partitionBy(*part)
                .orderBy(F.col("_chunk").asc() if before else F.col("_chunk").desc())
                .rowsBetween(Window.unboundedPreceding, -1))
-    carry = summary.select(*part, "_chunk", *[
-        F.last(F.col(f"_s_{n}.v"), ignorenulls=True).over(w_carry).alias(f"_c_{n}")
-        for n in tmp
-    ])
-    joined = local.join(carry, on=[*part, "_chunk"], how="left")
+    carry = (local.filter(F.col("_rn") == 1)
+                  .select(*part, "_chunk", *[
+                      F.last(F.col(f"_s_{n}"), ignorenulls=True).over(w_carry).alias(f"_c_{n}")
+                      for n in tmp]))
+    joined = local.join(carry, on=[*part, "_chunk"], how="inner")
     return (joined
             .withColumns({n: F.coalesce(F.col(f"_l_{n}"), F.col(f"_c_{n}")) for n in tmp})
-            .drop("_chunk", *tmp.values(), *[f"_l_{n}" for n in tmp], *[f"_c_{n}" for n in tmp]))
+            .drop("_chunk", "_rn", *tmp.values(), *[f"_{k}_{n}" for n in tmp for k in "lsc"]))

@@ -37,8 +37,9 @@ def land_cells(cells: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> Data
                  .select("doc_id", "sheet", "row", "col", py_strip(F.col("text")).alias("text"))
                  .withColumn("_rb", rb)
                  .repartition("doc_id", "sheet", "_rb"))
-    unique = (kept.groupBy("doc_id", "sheet", "_rb", "row", "col")
-                  .agg(F.min("text").alias("text")))
+    # Copies are equal in every column, so a distinct over all columns keeps one cell per
+    # position; unlike min(text) per position it stays a hash aggregate.
+    unique = kept.distinct()
     numbered = number_rows(unique, ["doc_id"], [F.col("sheet"), F.col("_rb")],
                            ["sheet", "row", "col"], out="pos")
     return numbered.select(*LANDED_COLUMNS)
