@@ -67,15 +67,16 @@ def contains_any(c: Column, literals: Sequence[str], ignore_case: bool = False)
     return F.coalesce(c.rlike(pattern), F.lit(False))
 
 
-def registry_scope(registry: DataFrame, admin: str, extra_names: Sequence[str] = ()) -> DataFrame:
-    """Funds of one administrator that operate normally, of the audited types, and whose name
+def registry_scope(registry: DataFrame, admin: str, extra_names: Sequence[str] = (),
+                   types: Sequence[str] = AUDITED_TYPES) -> DataFrame:
+    """Funds of one administrator that operate normally, of the given types, and whose name
     holds no fund-of-funds marker nor excluded name (ignoring case, not accents). All
     comparisons are exact; a null name is kept; repeated funds stay."""
     names = list(FUND_OF_FUNDS_MARKERS) + list(extra_names)
     keep = (
         (F.coalesce(F.col("Administrador"), F.lit("")) == F.lit(admin))
         & (F.col("Situacao") == F.lit(OPERATING_STATUS))
-        & F.col("Tipo_Fundo").isin(*AUDITED_TYPES)
+        & F.col("Tipo_Fundo").isin(*types)
         & ~contains_any(F.col("Denominacao_Social"), names, ignore_case=True)
     )
     return registry.filter(keep)

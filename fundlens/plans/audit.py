@@ -16,6 +16,32 @@ def sheet_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_month(T.read_table(spark, data_dir, T.FILING_SHEET))
 
 
+def period_findings(spark: SparkSession, data_dir: str,
+                    target_month: str = checks.DEFAULT_TARGET_MONTH) -> DataFrame:
+    """Every filing-sheet period that does not fall in ``target_month``: one row per failing
+    row and origin (the sentinel counts as failing, a null value is skipped)."""
+    return checks.check_month(T.read_table(spark, data_dir, T.FILING_SHEET), target_month)
+
+
+def date_findings(spark: SparkSession, data_dir: str,
+                  target_date: str = checks.DEFAULT_TARGET_DATE) -> DataFrame:
+    """Every filing-sheet period whose day form (a month gets day 01) is not ``target_date``."""
+    return checks.check_date(T.read_table(spark, data_dir, T.FILING_SHEET), target_date)
+
+
+def day_findings(spark: SparkSession, data_dir: str, day: int = 1) -> DataFrame:
+    """Every filing-sheet period that differs from itself with its day set to ``day``."""
+    return checks.check_day(T.read_table(spark, data_dir, T.FILING_SHEET), day)
+
+
+def findings_by_fund(spark: SparkSession, data_dir: str,
+                     target_month: str = checks.DEFAULT_TARGET_MONTH) -> DataFrame:
+    """The month findings of the filing sheet side by side per fund (CDA and Balancete actual
+    and expected periods), labelled by which origins fail."""
+    findings = checks.check_month(T.read_table(spark, data_dir, T.FILING_SHEET), target_month)
+    return checks.findings_segments(checks.consolidate_findings(findings))
+
+
 def findings_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     sheet = T.read_table(spark, data_dir, T.FILING_SHEET)
     return checks.findings_summary(checks.check_month(sheet), sheet)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.functions.keys import cnpj_num, mask_digits
+from fundlens.functions.keys import cnpj_num, cnpj_num_strict, mask_digits
 from fundlens.operators import conform, filters, reconcile as R
 from fundlens.operators.dedup import duplicate_keys, first_per_key, with_keys
 from fundlens.plans.cleaning import key_quarantine_rows, written_keys
@@ -67,6 +67,33 @@ def report_export(spark: SparkSession, data_dir: str, admin: str = DEFAULT_ADMIN
     return write_reports(reconcile_funds(spark, data_dir, admin), output_path(spark, "reports"))
 
 
+GFI_TYPES = ("FI", "FAPI", "FMP-FGTS", "FIIM", "Findice")
+"""Fund types of the registry protocol (GFI) report."""
+
+
+def gfi_report(spark: SparkSession, data_dir: str, admin: str = DEFAULT_ADMIN,
+               types=GFI_TYPES) -> DataFrame:
+    """In-scope registry funds also in the control ledger, with their registry protocol number.
+
+    Keys are strict here (exactly 14 written digits); the earliest registry row per key is
+    kept. Columns: ``CNPJ`` (masked), ``Nome do fundo``, ``Número de Protocolo (GFI)`` (the
+    registry's GFI value; the sentinel only when the registry has no GFI column)."""
+    reg = T.read_table(spark, data_dir, T.REGISTRY)
+    scoped = filters.registry_scope(reg, admin, _literals(spark, data_dir, "registry"), types)
+    gfi = F.col("GFI") if "GFI" in reg.columns else F.lit("Não possui")
+    keyed = first_per_key(
+        scoped.select(cnpj_num_strict(F.col("CNPJ_Fundo")).alias("cnpj_num"), "_ord",
+                      "Denominacao_Social", gfi.alias("GFI")),
+        "cnpj_num")
+    ledger = (T.read_table(spark, data_dir, T.LEDGER)
+              .select(cnpj_num_strict(F.col("CNPJ")).alias("cnpj_num"))
+              .filter(F.col("cnpj_num").isNotNull()))
+    both = keyed.join(ledger, "cnpj_num", "left_semi")
+    return both.select(mask_digits(F.col("cnpj_num")).alias("CNPJ"),
+                       F.col("Denominacao_Social").alias("Nome do fundo"),
+                       F.col("GFI").alias("Número de Protocolo (GFI)"))
+
+
 def attach_link(spark: SparkSession, data_dir: str) -> DataFrame:
     sheet = T.read_table(spark, data_dir, T.FILING_SHEET).select("sheet_row", "CNPJ")
     links = R.ledger_links(T.read_table(spark, data_dir, T.LEDGER))
