@@ -39,6 +39,7 @@ from fundlens import SENTINEL
 from fundlens.functions.keys import MASKED_KEY_PATTERN, cnpj_num, mask_digits
 from fundlens.functions.periods import find_period_filing
 from fundlens.functions.times import month_of_date
+from fundlens.session import checkpointed
 
 SCW_PATTERN = r"(?i)(SCW\d{6,})"
 BLOCK_ROWS = 60
@@ -93,13 +94,23 @@ def _labelled_scw(c: DataFrame) -> DataFrame:
                   .agg(F.min(F.struct(F.col("col"), found.alias("v")))["v"].alias("labelled")))
 
 
-def _first_in_rows(anchors: DataFrame, per_row: DataFrame, value: str, lo: Column, hi: Column,
-                   out: str) -> DataFrame:
-    """For each anchor (doc_id, r, c), ``value`` of the earliest row in ``[lo, hi]``."""
+def _firsts(anchors: DataFrame, per_row: DataFrame, value: str, lo: Column, hi: Column,
+            out: str) -> DataFrame:
+    """For each anchor (doc_id, r, c) with a hit, ``value`` of the earliest row in
+    ``[lo, hi]`` where it is not null: ``doc_id``, ``r``, ``c``, ``out``."""
     rows = per_row.filter(F.col(value).isNotNull()).select("doc_id", "row", value)
-    hits = _rows(anchors, lo, hi).join(rows, ["doc_id", "row"], "inner")
-    firsts = hits.groupBy("doc_id", "r", "c").agg(F.min(F.struct("row", value))[value].alias(out))
-    return anchors.join(firsts, ["doc_id", "r", "c"], "left")
+    hits = _rows(anchors.select("doc_id", "r", "c", lo.alias("_lo"), hi.alias("_hi")),
+                 F.col("_lo"), F.col("_hi")).join(rows, ["doc_id", "row"], "inner")
+    return hits.groupBy("doc_id", "r", "c").agg(F.min(F.struct("row", value))[value].alias(out))
+
+
+def _attach(anchors: DataFrame, *found: DataFrame) -> DataFrame:
+    """``anchors`` with the lookups' columns (null where a lookup had no hit). Every lookup
+    reads the anchors on its own, so none is recomputed inside another."""
+    out = anchors
+    for f in found:
+        out = out.join(f, ["doc_id", "r", "c"], "left")
+    return out
 
 
 def block_receipts(cells: DataFrame) -> DataFrame:
@@ -108,16 +119,20 @@ def block_receipts(cells: DataFrame) -> DataFrame:
     c = _sheet0(cells)
     anchors = _participants(c)
     rows = _row_firsts(c)
-    ends = _first_in_rows(anchors, rows.select("doc_id", "row", F.when(F.col("has_participant"), F.col("row")).alias("p")),
-                          "p", F.col("r") + 1, F.col("r") + BLOCK_ROWS, "_end")
-    blocks = ends.withColumn("_end", F.coalesce(F.col("_end"), F.col("r") + BLOCK_ROWS))
+    ends = _firsts(anchors, rows.select("doc_id", "row", F.when(F.col("has_participant"), F.col("row")).alias("p")),
+                   "p", F.col("r") + 1, F.col("r") + BLOCK_ROWS, "_end")
+    blocks = checkpointed(_attach(anchors, ends)
+                          .withColumn("_end", F.coalesce(F.col("_end"), F.col("r") + BLOCK_ROWS)))
     hi = F.col("_end") - 1
-    out = _first_in_rows(blocks, rows, "key", F.col("r"), hi, "_key")
-    out = _first_in_rows(out, rows.select("doc_id", "row", F.when(F.col("etf"), F.lit(True)).alias("etf")),
-                         "etf", F.col("r"), hi, "_etf")
-    out = _first_in_rows(out, _labelled_scw(c), "labelled", F.col("r"), hi, "_labelled")
-    out = _first_in_rows(out, rows, "scw", F.col("r"), hi, "_scw")
-    out = _first_in_rows(out, _period_rows(c), "period", F.col("r") - LOOK_BACK, F.col("r"), "_period")
+    out = _attach(
+        blocks,
+        _firsts(blocks, rows, "key", F.col("r"), hi, "_key"),
+        _firsts(blocks, rows.select("doc_id", "row", F.when(F.col("etf"), F.lit(True)).alias("etf")),
+                "etf", F.col("r"), hi, "_etf"),
+        _firsts(blocks, _labelled_scw(c), "labelled", F.col("r"), hi, "_labelled"),
+        _firsts(blocks, rows, "scw", F.col("r"), hi, "_scw"),
+        _firsts(blocks, _period_rows(c), "period", F.col("r") - LOOK_BACK, F.col("r"), "_period"),
+    )
     protocol = (F.when(F.coalesce(F.col("_etf"), F.lit(False)), F.lit(SENTINEL))
                 .otherwise(F.coalesce(F.col("_labelled"), F.col("_scw"), F.lit(""))))
     period = F.coalesce(find_period_filing(F.col("_period")), F.col("_period"), F.lit(""))
@@ -143,7 +158,6 @@ def nearby_receipts(cells: DataFrame) -> DataFrame:
     c = _sheet0(cells)
     anchors = _participants(c)
     rows = _row_firsts(c)
-    out = _first_in_rows(anchors, rows, "key", F.col("r"), F.col("r") + 5, "_key")
 
     def labelled_right(prefix: str, name: str) -> DataFrame:
         first = (c.filter(F.col("up").startswith(prefix))
@@ -151,10 +165,14 @@ def nearby_receipts(cells: DataFrame) -> DataFrame:
         lab = _neighbour(first, c, 0, 1, "_right")
         return lab.select("doc_id", "row", F.struct(F.col("_right").alias("v")).alias(name))
 
-    out = _first_in_rows(out, labelled_right("Nº PROTOCOLO", "proto"), "proto",
-                         F.greatest(F.col("r") - LOOK_BACK, F.lit(0)), F.col("r") + 14, "_proto")
-    out = _first_in_rows(out, labelled_right("COMPETÊNCIA", "comp"), "comp",
-                         F.greatest(F.col("r") - LOOK_BACK, F.lit(0)), F.col("r"), "_comp")
+    out = _attach(
+        anchors,
+        _firsts(anchors, rows, "key", F.col("r"), F.col("r") + 5, "_key"),
+        _firsts(anchors, labelled_right("Nº PROTOCOLO", "proto"), "proto",
+                F.greatest(F.col("r") - LOOK_BACK, F.lit(0)), F.col("r") + 14, "_proto"),
+        _firsts(anchors, labelled_right("COMPETÊNCIA", "comp"), "comp",
+                F.greatest(F.col("r") - LOOK_BACK, F.lit(0)), F.col("r"), "_comp"),
+    )
     raw_period = F.col("_comp.v")
     period = F.coalesce(month_of_date(raw_period), F.trim(raw_period), F.lit(""))
     return (out.filter(F.col("_key").isNotNull())

@@ -29,6 +29,7 @@ from fundlens.functions.keys import MASKED_KEY_PATTERN, cnpj_num, mask_digits
 from fundlens.functions.periods import filename_period
 from fundlens.operators.receipts.anchored import strip_float_suffix
 from fundlens.operators.scan import DEFAULT_CHUNK, fill_nearest, prefix_sum
+from fundlens.session import checkpointed
 
 ANCHORS_UPPER = ("Nº PROTOCOLO", "N° PROTOCOLO", "NO PROTOCOLO", "Nº DO PROTOCOLO", "N° DO PROTOCOLO")
 """Upper-case prefixes of a protocol anchor."""
@@ -78,6 +79,7 @@ def sequential_receipts(cells: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> Da
         "_next": F.struct(F.col("pos").alias("p"), F.col("text").alias("t")),
         "_next_key": F.when(key != "", F.struct(F.col("pos").alias("p"), key.alias("k"))),
     }, direction="after", include_current=False, chunk_size=chunk_size)
+    scans = checkpointed(scans)
     run_start = F.coalesce(F.col("_run_from"), F.lit(0))
     scans = scans.withColumn(
         "_takes_value", F.col("_consuming") & (((F.col("pos") - run_start - 1) % 2) == 0))
@@ -99,6 +101,7 @@ def sequential_receipts(cells: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> Da
         F.when(kind == "period", _labelled_period(val)).alias("period"),
         F.when((kind == "status") & (val != ""), val).alias("status"),
     )
+    events = checkpointed(events)
     events = prefix_sum(events, ["doc_id"], [F.floor(F.col("pos") / F.lit(chunk_size))], ["pos"],
                         F.col("boundary").cast("long"), "seg")
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 FALLBACK = "_fundlens_shared"
 
@@ -41,3 +41,12 @@ def output_path(spark: SparkSession, *parts: str) -> str:
 def run_path(spark: SparkSession, name: str) -> str:
     """A fresh path under the shared folder for one run of a job."""
     return output_path(spark, "runs", f"{name}-{uuid.uuid4().hex}")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared checkpoint folder, with its lineage cut.
+
+    Chained ordered scans each read their input in two branches (rows and per-chunk
+    summaries); without a cut, every later scan would recompute all earlier ones."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
