@@ -43,6 +43,15 @@ def run_path(spark: SparkSession, name: str) -> str:
     return output_path(spark, "runs", f"{name}-{uuid.uuid4().hex}")
 
 
+def shuffle_parallelism(spark: SparkSession) -> int:
+    """The session's shuffle partition count (its default parallelism when set to ``auto``)."""
+    value = spark.conf.get("spark.sql.shuffle.partitions", None)
+    try:
+        return int(value)
+    except (TypeError, ValueError):
+        return spark.sparkContext.defaultParallelism
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and written to the shared checkpoint folder, with its lineage cut.
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.operators.scan import prefix_sum
+from fundlens.session import shuffle_parallelism
 
 PAGES_PER_BUCKET = 4096
 
@@ -50,7 +51,10 @@ def text_blocks(pages: DataFrame, block_size: int = 1 << 16, before: int = 400,
             .withColumn("_to", F.least(F.col("_start") + F.col("_len"), (F.col("block") + 1) * b))
             .select("doc_id", "block", "_from",
                     F.expr("substring(piece, cast(_from - _start + 1 as int), cast(_to - _from as int))").alias("seg")))
-    blocks = (segs.groupBy("doc_id", "block")
+    # Key and window extraction on blocks is CPU-bound regex work, while the blocks are few
+    # bytes; a fixed partition count keeps adaptive execution from packing them into one task.
+    blocks = (segs.repartition(shuffle_parallelism(pages.sparkSession), "doc_id", "block")
+                  .groupBy("doc_id", "block")
                   .agg(F.array_sort(F.collect_list(F.struct("_from", "seg"))).alias("_s"))
                   .select("doc_id", "block", (F.col("block") * b).alias("start"),
                           F.array_join(F.transform("_s", lambda x: x["seg"]), "").alias("text")))
