@@ -33,35 +33,36 @@ def _bucket(c: Column) -> Column:
     return F.coalesce(c.cast("long"), F.lit(-1).cast("long"))
 
 
-def prefix_sum(df: DataFrame, part: Sequence[str], bucket: Sequence[Column],
+def prefix_sum(df: DataFrame, part: Sequence[str], bucket: Sequence[Column | str],
                order: Sequence[str], value: Column, out: str, inclusive: bool = True) -> DataFrame:
     """Add ``out``: the running sum of ``value`` within ``part`` in ``order`` (the row itself
     included or not).
 
-    ``bucket`` are expressions that coarsen ``order`` consistently (sorting by ``bucket``
-    then ``order`` equals sorting by ``order``), e.g. ``sheet`` and ``row div 4096``. Each
-    bucket is summed in its own task; bucket offsets come from a running sum over the small
-    table of bucket totals.
+    ``bucket`` coarsens ``order`` consistently (sorting by ``bucket`` then ``order`` equals
+    sorting by ``order``), e.g. ``sheet`` and ``row div 4096``: expressions, or names of
+    existing never-null columns (then a ``df`` already partitioned by ``part`` and those
+    columns is not shuffled again). Each bucket is summed in its own task; bucket offsets come
+    from a running sum over the small table of bucket totals.
     """
-    names = [f"_b{i}" for i in range(len(bucket))]
-    keyed = (df.withColumns({n: _bucket(b) for n, b in zip(names, bucket)})
-               .withColumn("_x", value))
-    w = Window.partitionBy(*part, *names).orderBy(*order)
-    local = keyed.withColumns({
-        "_run": F.coalesce(F.sum("_x").over(
-            w.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)), F.lit(0)),
-        "_tot": F.coalesce(F.sum("_x").over(
-            w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)), F.lit(0)),
-        "_rn": F.row_number().over(w),
-    })
+    names, added = [], {}
+    for i, b in enumerate(bucket):
+        if isinstance(b, str):
+            names.append(b)
+        else:
+            names.append(f"_b{i}")
+            added[f"_b{i}"] = _bucket(b)
+    keyed = df.withColumns(added).withColumn("_x", value)
+    w = (Window.partitionBy(*part, *names).orderBy(*order)
+         .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
+    local = keyed.withColumn("_run", F.coalesce(F.sum("_x").over(w), F.lit(0)))
+    # Bucket totals are a hash aggregate over the same partitioning: no sort, no shuffle of rows.
+    totals = keyed.groupBy(*part, *names).agg(F.coalesce(F.sum("_x"), F.lit(0)).alias("_t"))
     w_off = (Window.partitionBy(*part).orderBy(*names)
              .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = (local.filter(F.col("_rn") == 1)
-                    .select(*part, *names,
-                            F.coalesce(F.sum("_tot").over(w_off), F.lit(0)).alias("_off")))
+    offsets = totals.select(*part, *names, F.coalesce(F.sum("_t").over(w_off), F.lit(0)).alias("_off"))
     return (local.join(offsets, on=[*part, *names], how="inner")
                  .withColumn(out, F.col("_off") + F.col("_run"))
-                 .drop("_off", "_x", "_run", "_tot", "_rn", *names))
+                 .drop("_off", "_x", "_run", *added))
 
 
 def number_rows(df: DataFrame, part: Sequence[str], bucket: Sequence[Column],

@@ -32,16 +32,20 @@ def is_blank(text: Column) -> Column:
 
 def land_cells(cells: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Trimmed, non-blank, de-duplicated cells with ``pos`` per document."""
-    rb = F.floor(F.col("row") / F.lit(rows_per_bucket))
-    kept = (cells.filter(~is_blank(F.col("text")))
-                 .select("doc_id", "sheet", "row", "col", py_strip(F.col("text")).alias("text"))
-                 .withColumn("_rb", rb)
-                 .repartition("doc_id", "sheet", "_rb"))
+    # Cheap tests before the shuffle (null, missing markers, only spaces); the Unicode-aware
+    # trim and blank test run after it, spread over all shuffle partitions.
+    pre = (cells.filter(F.col("text").isNotNull() & ~F.col("text").isin(*BLANK_TEXTS)
+                        & (F.trim(F.col("text")) != ""))
+                .select("doc_id", "sheet", "row", "col", "text",
+                        F.coalesce(F.col("sheet"), F.lit(-1)).alias("_sh"),
+                        F.coalesce(F.floor(F.col("row") / F.lit(rows_per_bucket)), F.lit(-1)).alias("_rb"))
+                .repartition("doc_id", "_sh", "_rb"))
     # Copies are equal in every column, so a distinct over all columns keeps one cell per
     # position; unlike min(text) per position it stays a hash aggregate.
-    unique = kept.distinct()
-    numbered = number_rows(unique, ["doc_id"], [F.col("sheet"), F.col("_rb")],
-                           ["sheet", "row", "col"], out="pos")
+    unique = (pre.distinct()
+                 .withColumn("text", py_strip(F.col("text")))
+                 .filter(F.col("text") != ""))
+    numbered = number_rows(unique, ["doc_id"], ["_sh", "_rb"], ["sheet", "row", "col"], out="pos")
     return numbered.select(*LANDED_COLUMNS)
 
 
