@@ -75,19 +75,27 @@ def _row_firsts(c: DataFrame) -> DataFrame:
     )
 
 
-def _neighbour(labels: DataFrame, c: DataFrame, drow: int, dcol: int, name: str) -> DataFrame:
-    other = c.select("doc_id", (F.col("row") - drow).alias("row"), (F.col("col") - dcol).alias("col"),
-                     F.col("text").alias(name))
-    return labels.join(other, ["doc_id", "row", "col"], "left")
+def _neighbours(labels: DataFrame, c: DataFrame, offsets: dict[str, tuple[int, int]]) -> DataFrame:
+    """``labels`` (``doc_id``, ``row``, ``col``) with one column per named offset ``(drow,
+    dcol)``: the text of the cell there, null when that cell is blank or absent. All offsets
+    are fetched with one join of the exploded candidate positions, so the cell table is
+    shuffled once, not once per offset."""
+    cand = labels.select("doc_id", "row", "col", F.explode(F.array(*[
+        F.struct(F.lit(n).alias("n"), (F.col("row") + dr).alias("tr"), (F.col("col") + dc).alias("tc"))
+        for n, (dr, dc) in offsets.items()])).alias("o"))
+    cand = cand.select("doc_id", "row", "col", "o.n", "o.tr", "o.tc")
+    found = cand.join(c.select("doc_id", F.col("row").alias("tr"), F.col("col").alias("tc"), "text"),
+                      ["doc_id", "tr", "tc"], "inner")
+    wide = found.groupBy("doc_id", "row", "col").agg(*[
+        F.max(F.when(F.col("n") == n, F.col("text"))).alias(n) for n in offsets])
+    return labels.join(wide, ["doc_id", "row", "col"], "left")
 
 
 def _labelled_scw(c: DataFrame) -> DataFrame:
     """Per (doc_id, row): the SCW number found right of (1-3 cells) or below the first cell
     containing PROTOCOLO that has one."""
     labels = c.filter(F.col("up").contains("PROTOCOLO")).select("doc_id", "row", "col")
-    for d in (1, 2, 3):
-        labels = _neighbour(labels, c, 0, d, f"_r{d}")
-    labels = _neighbour(labels, c, 1, 0, "_below")
+    labels = _neighbours(labels, c, {"_r1": (0, 1), "_r2": (0, 2), "_r3": (0, 3), "_below": (1, 0)})
     found = F.coalesce(_scw(F.col("_r1")), _scw(F.col("_r2")), _scw(F.col("_r3")), _scw(F.col("_below")))
     return (labels.filter(found.isNotNull())
                   .groupBy("doc_id", "row")
@@ -145,9 +153,7 @@ def _period_rows(c: DataFrame) -> DataFrame:
     else first of the three cells below), when there is one."""
     first = (c.filter(F.col("up").contains("COMPET"))
               .groupBy("doc_id", "row").agg(F.min("col").alias("col")))
-    labels = _neighbour(first, c, 0, 1, "_right")
-    for d in (1, 2, 3):
-        labels = _neighbour(labels, c, d, 0, f"_b{d}")
+    labels = _neighbours(first, c, {"_right": (0, 1), "_b1": (1, 0), "_b2": (2, 0), "_b3": (3, 0)})
     val = F.coalesce(F.col("_right"), F.col("_b1"), F.col("_b2"), F.col("_b3"))
     return labels.select("doc_id", "row", F.trim(val).alias("period"))
 
@@ -162,7 +168,7 @@ def nearby_receipts(cells: DataFrame) -> DataFrame:
     def labelled_right(prefix: str, name: str) -> DataFrame:
         first = (c.filter(F.col("up").startswith(prefix))
                   .groupBy("doc_id", "row").agg(F.min("col").alias("col")))
-        lab = _neighbour(first, c, 0, 1, "_right")
+        lab = _neighbours(first, c, {"_right": (0, 1)})
         return lab.select("doc_id", "row", F.struct(F.col("_right").alias("v")).alias(name))
 
     out = _attach(

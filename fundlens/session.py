@@ -52,10 +52,13 @@ def shuffle_parallelism(spark: SparkSession) -> int:
         return spark.sparkContext.defaultParallelism
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` computed once and written to the shared checkpoint folder, with its lineage cut.
+def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:
+    """``df`` computed once, written as a Parquet table under the shared folder and read back:
+    its lineage is cut, and later reads prune columns and push filters into the scan.
 
     Chained ordered scans each read their input in two branches (rows and per-chunk
-    summaries); without a cut, every later scan would recompute all earlier ones."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    summaries), and extractors read landed cells in several branches; without a cut every
+    branch would recompute all earlier steps. Each call writes to a fresh folder of the run."""
+    path = run_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
