@@ -12,10 +12,12 @@ with one row per chunk (the classic two-level prefix scan):
 Both give exactly the result of the single-window version, whatever the chunk size.
 
 Plan shape: the rows are shuffled once by (partition, chunk) and windowed there; each chunk's
-summary is read off the windowed rows themselves (its first row in scan order), so the big
-side is never aggregated or shuffled a second time. The joins back are inner joins on columns
-that both branches constrain alike, so Spark reuses the one shuffle for both branches. Rows
-whose partition value is null belong to no document and are left out.
+summary is read off the windowed rows (its first row in scan order), so the big side is never
+aggregated; running-sum bucket totals are a hash aggregate over the same partitioning. The
+summary branch reads the same input as the row branch: Spark reuses the shuffle when both
+branches keep the same columns, so callers that chain scans should cut lineage in between
+(``fundlens.session.checkpointed``) rather than rely on that. Rows whose partition value is
+null belong to no document and are left out.
 """
 
 from __future__ import annotations
