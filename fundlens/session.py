@@ -9,11 +9,16 @@ temporary folder themselves.
 
 from __future__ import annotations
 
-import uuid
+import os
+import shutil
+import tempfile
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 FALLBACK = "_fundlens_shared"
+_shipped: dict[str, str] = {}
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -38,11 +43,6 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "fundlens", *parts])
 
 
-def run_path(spark: SparkSession, name: str) -> str:
-    """A fresh path under the shared folder for one run of a job."""
-    return output_path(spark, "runs", f"{name}-{uuid.uuid4().hex}")
-
-
 def shuffle_parallelism(spark: SparkSession) -> int:
     """The session's shuffle partition count (its default parallelism when set to ``auto``)."""
     value = spark.conf.get("spark.sql.shuffle.partitions", None)
@@ -52,13 +52,24 @@ def shuffle_parallelism(spark: SparkSession) -> int:
         return spark.sparkContext.defaultParallelism
 
 
-def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:
-    """``df`` computed once, written as a Parquet table under the shared folder and read back:
-    its lineage is cut, and later reads prune columns and push filters into the scan.
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder, its lineage cut: later
+    steps, and tasks that run again after an executor is lost, start from there.
+
+    With ``spark.cleaner.referenceTracking.cleanCheckpoints`` set, Spark deletes the files as
+    soon as nothing refers to the result any more."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
 
-    Chained ordered scans each read their input in two branches (rows and per-chunk
-    summaries), and extractors read landed cells in several branches; without a cut every
-    branch would recompute all earlier steps. Each call writes to a fresh folder of the run."""
-    path = run_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+def map_batches(df: DataFrame, run: Callable[[Iterator], Iterator], schema: StructType | str) -> DataFrame:
+    """``df.mapInArrow(run, schema)`` for functions that use this package: its code is sent to
+    the executors once per application, so they need no installation of it."""
+    context = df.sparkSession.sparkContext
+    if _shipped.get("application") != context.applicationId:
+        package = os.path.dirname(os.path.abspath(__file__))
+        folder = tempfile.mkdtemp(prefix="fundlens-")
+        context.addPyFile(shutil.make_archive(os.path.join(folder, "fundlens_code"), "zip",
+                                              os.path.dirname(package), os.path.basename(package)))
+        _shipped["application"] = context.applicationId
+    return df.mapInArrow(run, schema)
