@@ -29,7 +29,7 @@ from fundlens.llm.components import components
 from fundlens.session import checkpointed, map_batches
 
 SHINGLE = 5
-GROUPS = 64
+GROUPS = 256
 LEAF = 32
 TILE = 4096
 """Documents of one key or block that a single task compares with each other."""
@@ -63,6 +63,15 @@ def group_counts(s: np.ndarray) -> np.ndarray:
     return np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.int32)
 
 
+def packed_counts(s: np.ndarray) -> bytes:
+    """The counts in two bytes each, or four where the set is so large that it needs them."""
+    return group_counts(s).astype("<u2" if len(s) < 1 << 16 else "<u4").tobytes()
+
+
+def unpacked_counts(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, "<u2" if len(data) == 2 * GROUPS else "<u4").astype(np.int32)
+
+
 def enough(overlap: np.ndarray | int, sizes: np.ndarray | int) -> np.ndarray | bool:
     """Whether an overlap makes two sets similar, given the sum of their sizes."""
     return 7 * overlap >= 3 * sizes
@@ -154,7 +163,7 @@ def compare_groups(rows: DataFrame, group: list[str], compare: Callable[[list[di
 
 def _possible(rows: list[dict]) -> Iterator[tuple[int, int]]:
     """Links that connect what the count vectors can't rule out."""
-    counts = np.stack([np.frombuffer(r["counts"], "<i4") for r in rows])
+    counts = np.stack([unpacked_counts(r["counts"]) for r in rows])
     forest = Forest(len(rows))
     for i, j in candidate_pairs(counts, np.array([r["size"] for r in rows])):
         if forest.join(i, j):
@@ -184,7 +193,7 @@ def _summaries(docs: DataFrame) -> DataFrame:
                     part.column(0), pa.array(map(len, sets), pa.int64()),
                     pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
                     pa.array([keys(s).view(np.int64) for s in sets], pa.list_(pa.int64())),
-                    pa.array([group_counts(s).astype("<i4").tobytes() for s in sets], pa.binary())],
+                    pa.array([packed_counts(s) for s in sets], pa.binary())],
                     ["doc_id", "n_shingles", "digest", "keys", "counts"])
     return map_batches(docs.select(F.col("doc_id").cast("bigint"), "text"), run,
                        "doc_id bigint, n_shingles bigint, digest binary, keys array<bigint>, counts binary")
