@@ -43,10 +43,10 @@ def last_per_key(df: DataFrame, key: str, order_col: str = "_ord") -> DataFrame:
     return _pick(df.filter(F.col(key).isNotNull()), key, [F.col(order_col)], pick_max=True)
 
 
-def latest_per_key(df: DataFrame, key: str, time_col: str, order_col: str) -> DataFrame:
-    """Per key the row with the newest ``time_col``; null times lose; ties go to the smallest
-    ``order_col``."""
-    order = [F.col(time_col).isNotNull(), F.col(time_col), -F.col(order_col)]
+def latest_per_key(df: DataFrame, key: str, time_col: str, order_cols: Sequence[str]) -> DataFrame:
+    """Per key the row with the newest ``time_col``; null times lose; ties go to the row that is
+    first by ``order_cols`` (numbers)."""
+    order = [F.col(time_col).isNotNull(), F.col(time_col), *[-F.col(c) for c in order_cols]]
     return _pick(df.filter(F.col(key).isNotNull()), key, order, pick_max=True)
 
 

@@ -74,7 +74,7 @@ def registry_scope(registry: DataFrame, admin: str, extra_names: Sequence[str] =
     comparisons are exact; a null name is kept; repeated funds stay."""
     names = list(FUND_OF_FUNDS_MARKERS) + list(extra_names)
     keep = (
-        (F.coalesce(F.col("Administrador"), F.lit("")) == F.lit(admin))
+        (F.col("Administrador") == F.lit(admin))
         & (F.col("Situacao") == F.lit(OPERATING_STATUS))
         & F.col("Tipo_Fundo").isin(*types)
         & ~contains_any(F.col("Denominacao_Social"), names, ignore_case=True)

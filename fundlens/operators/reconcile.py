@@ -26,16 +26,18 @@ from fundlens.operators.filters import (
 REPORTS = ("both", "registry_only", "ledger_only")
 
 
-def keyed_registry(registry: DataFrame) -> DataFrame:
-    """One registry row per digit key of ``CNPJ_Fundo`` (the smallest ``_ord``)."""
-    return first_per_key(with_keys(registry, "CNPJ_Fundo"), "cnpj_num")
+def keyed_registry(registry: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One registry row per digit key of ``CNPJ_Fundo`` (the smallest ``_ord``), with only the
+    given columns: an aggregate of whole rows would read all of them."""
+    return first_per_key(with_keys(registry, "CNPJ_Fundo").select("cnpj_num", "_ord", *columns), "cnpj_num")
 
 
-def keyed_ledger(ledger: DataFrame, key_col: str = "CNPJ") -> DataFrame:
-    """One ledger row per digit key (the smallest ``_ord``)."""
+def keyed_ledger(ledger: DataFrame, key_col: str = "CNPJ", columns: Sequence[str] | None = None) -> DataFrame:
+    """One ledger row per digit key (the smallest ``_ord``), with the given columns or all."""
     if key_col not in ledger.columns:
         raise ValueError(f"ledger has no {key_col} column")
-    return first_per_key(with_keys(ledger, key_col), "cnpj_num")
+    keyed = with_keys(ledger, key_col)
+    return first_per_key(keyed if columns is None else keyed.select("cnpj_num", "_ord", *dict.fromkeys(columns)), "cnpj_num")
 
 
 def reconcile(registry: DataFrame, ledger: DataFrame, admin: str,
@@ -45,11 +47,12 @@ def reconcile(registry: DataFrame, ledger: DataFrame, admin: str,
               link_col: str | None = "Link_do_Drive") -> DataFrame:
     """The three linked reports in one DataFrame: ``report``, ``CNPJ`` (masked key),
     ``name`` and ``Drive``."""
-    reg = keyed_registry(registry_scope(registry, admin, registry_names)).select(
+    reg = keyed_registry(registry_scope(registry, admin, registry_names), ["Denominacao_Social"]).select(
         "cnpj_num", F.col("Denominacao_Social").alias("_reg_name"))
     led_cols = [F.col(c).alias(a) for c, a in ((status_col, "_status"), (name_col, "_name"),
                                                (link_col, "_link")) if c and c in ledger.columns]
-    led = keyed_ledger(ledger).select("cnpj_num", F.lit(True).alias("_in_ledger"), *led_cols)
+    used = [c for c in (status_col, name_col, link_col) if c and c in ledger.columns]
+    led = keyed_ledger(ledger, columns=used).select("cnpj_num", F.lit(True).alias("_in_ledger"), *led_cols)
     for a in ("_status", "_name", "_link"):
         if a not in led.columns:
             led = led.withColumn(a, F.lit(None).cast("string"))
@@ -73,21 +76,9 @@ def reconcile_counts(reports: DataFrame) -> DataFrame:
     return reports.agg(*[F.count_if(F.col("report") == r).cast("long").alias(r) for r in REPORTS])
 
 
-def in_both(registry_keyed: DataFrame, ledger_keyed: DataFrame) -> DataFrame:
-    return registry_keyed.join(ledger_keyed.select("cnpj_num"), "cnpj_num", "left_semi")
-
-
-def registry_only(registry_keyed: DataFrame, ledger_keyed: DataFrame) -> DataFrame:
-    return registry_keyed.join(ledger_keyed.select("cnpj_num"), "cnpj_num", "left_anti")
-
-
-def ledger_only(registry_keyed: DataFrame, ledger_keyed: DataFrame) -> DataFrame:
-    return ledger_keyed.join(registry_keyed.select("cnpj_num"), "cnpj_num", "left_anti")
-
-
 def ledger_links(ledger: DataFrame, link_col: str = "Link_do_Drive") -> DataFrame:
     """Per digit key of the ledger, the link of its earliest row: ``cnpj_num``, ``link``."""
-    return keyed_ledger(ledger).select("cnpj_num", F.col(link_col).alias("link"))
+    return keyed_ledger(ledger, columns=[link_col]).select("cnpj_num", F.col(link_col).alias("link"))
 
 
 def attach_link(base: DataFrame, links: DataFrame, key_col: str = "CNPJ", out: str = "Drive") -> DataFrame:

@@ -51,7 +51,7 @@ def audit_by_administrator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Findings and affected funds per administrator of the finding's registry fund (the
     earliest registry row of its key, scope ignored); unmatched findings go to null."""
     f = sheet_findings(spark, data_dir).select(cnpj_num(F.col("CNPJ")).alias("cnpj_num"))
-    reg = keyed_registry(T.read_table(spark, data_dir, T.REGISTRY)).select(
+    reg = keyed_registry(T.read_table(spark, data_dir, T.REGISTRY), ["Administrador"]).select(
         "cnpj_num", F.col("Administrador").alias("administrator"))
     j = f.join(reg, "cnpj_num", "left")
     return (j.groupBy("administrator")

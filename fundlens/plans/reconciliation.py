@@ -14,7 +14,7 @@ from fundlens.functions.keys import cnpj_num, cnpj_num_strict, mask_digits
 from fundlens.operators import conform, filters, reconcile as R
 from fundlens.operators.dedup import duplicate_keys, first_per_key, with_keys
 from fundlens.plans.cleaning import key_quarantine_rows, written_keys
-from fundlens.session import output_path
+from fundlens.session import folder_tag, output_path
 from fundlens.sinks.reports import write_reports, write_table
 from fundlens.sources import tables as T
 
@@ -64,7 +64,7 @@ def report_export(spark: SparkSession, data_dir: str, admin: str = DEFAULT_ADMIN
     """Write the three reports under the shared folder (one Parquet partition per report and
     one headed CSV per report, replacing earlier output) and return what was written, read
     back."""
-    return write_reports(reconcile_funds(spark, data_dir, admin), output_path(spark, "reports"))
+    return write_reports(reconcile_funds(spark, data_dir, admin), output_path(spark, "reports", folder_tag(data_dir)))
 
 
 GFI_TYPES = ("FI", "FAPI", "FMP-FGTS", "FIIM", "Findice")
@@ -103,9 +103,9 @@ def attach_link(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys in both registry and ledger (earliest row each, no scope) whose ledger status
     reads as active but whose registry status is not exactly the operating status."""
-    reg = R.keyed_registry(T.read_table(spark, data_dir, T.REGISTRY)).select(
+    reg = R.keyed_registry(T.read_table(spark, data_dir, T.REGISTRY), ["Situacao"]).select(
         "cnpj_num", F.col("Situacao").alias("registry_status"))
-    led = R.keyed_ledger(T.read_table(spark, data_dir, T.LEDGER)).select(
+    led = R.keyed_ledger(T.read_table(spark, data_dir, T.LEDGER), columns=["Situacao"]).select(
         "cnpj_num", F.col("Situacao").alias("ledger_status"))
     j = led.join(reg, "cnpj_num", "inner")
     operating = F.coalesce(F.trim(F.col("registry_status")) == F.lit(filters.OPERATING_STATUS), F.lit(False))
@@ -126,15 +126,16 @@ def duplicate_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the quarantine of unreadable tax ids under the shared folder and return it."""
-    return write_table(key_quarantine_rows(spark, data_dir), output_path(spark, "key_quarantine"))
+    return write_table(key_quarantine_rows(spark, data_dir), output_path(spark, "key_quarantine", folder_tag(data_dir)))
 
 
 def approx_distinct_funds(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per table, an estimate (HyperLogLog++, relative standard deviation ``rsd``) of its
     distinct non-null digit keys. One aggregation pass per table, no shuffle of keys."""
-    k = written_keys(spark, data_dir)
-    return (k.groupBy("source")
+    tables = spark.createDataFrame([(t,) for t in (T.REGISTRY, T.LEDGER, T.DESK_LEDGER)], "source string")
+    found = (written_keys(spark, data_dir).groupBy("source")
              .agg(F.approx_count_distinct(cnpj_num(F.col("raw")), rsd).cast("double").alias("funds")))
+    return tables.join(found, "source", "left").select("source", F.coalesce("funds", F.lit(0.0)).alias("funds"))
 
 
 def conform_registry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,5 +150,15 @@ def conform_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.unionByName(b)
 
 
-def keyed_ledger_with_masks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return first_per_key(with_keys(T.read_table(spark, data_dir, T.LEDGER), "CNPJ"), "cnpj_num")
+def reconcile_ledgers(spark: SparkSession, data_dir: str, admin: str = DEFAULT_ADMIN) -> DataFrame:
+    """The reconciliation of the registry with each control ledger on its own, whatever the
+    ledger's headers: the reports of ``reconcile_funds`` with the ledger's name as ``source``."""
+    registry = T.read_table(spark, data_dir, T.REGISTRY)
+    names = _literals(spark, data_dir, "registry"), _literals(spark, data_dir, "ledger")
+    parts = []
+    for table in (T.LEDGER, T.DESK_LEDGER):
+        ledger = T.read_table(spark, data_dir, table)
+        roles = {f"{role}_col": column for role, column in conform.find_role_columns(ledger).items()}
+        parts.append(R.reconcile(registry, ledger, admin, *names, **roles)
+                     .select(F.lit(table).alias("source"), "report", "CNPJ", "name", "Drive"))
+    return parts[0].unionByName(parts[1])

@@ -9,6 +9,7 @@ temporary folder themselves.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import shutil
 import tempfile
@@ -43,6 +44,11 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "fundlens", *parts])
 
 
+def folder_tag(data_dir: str) -> str:
+    """A short name for an input folder, so that jobs on different folders write apart."""
+    return hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
 def shuffle_parallelism(spark: SparkSession) -> int:
     """The session's shuffle partition count (its default parallelism when set to ``auto``)."""
     value = spark.conf.get("spark.sql.shuffle.partitions", None)

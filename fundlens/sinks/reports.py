@@ -30,7 +30,7 @@ def write_reports(reports: DataFrame, path: str, names: Sequence[str] = REPORTS)
     dataset = f"{path}/dataset"
     data_cols = [c for c in reports.columns if c != "report"]
     reports.write.mode("overwrite").partitionBy("report").parquet(dataset)
-    written = spark.read.parquet(dataset)
+    written = spark.read.schema(reports.schema).parquet(dataset)
     present = {r["report"] for r in written.select("report").distinct().collect()}
     empty = reports.filter(F.lit(False)).select(*data_cols)
     for name in names:

@@ -11,6 +11,7 @@ previous version intact.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +25,10 @@ DONE = "_COMPLETE"
 def _versions(spark: SparkSession, root: str) -> list[int]:
     try:
         marks = spark.read.text(f"{root}/{DONE}").collect()
-    except Exception:
-        return []
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []  # nothing merged yet
     return sorted({int(r[0]) for r in marks if r[0].strip()})
 
 
