@@ -132,12 +132,12 @@ def masked(text: Column) -> Column:
     """The text with every such span replaced by its kind in angle brackets, for example
     ``<EMAIL>``; a null text stays null. Where kinds overlap the longer forms (accounts, cards)
     are masked first."""
-    def replaced(r: Recogniser, t: Column) -> Column:
+    def replaced(r: Recogniser) -> Callable[[Column], Column]:
         def joined(pieces: Column, found: Column) -> Column:
             return let(_judged(r, pieces, found), lambda judged: F.array_join(F.transform(
                 pieces, lambda p, i: F.concat(p, F.coalesce(F.when(
                     F.get(judged, i)["score"] >= THRESHOLD, f"<{r.kind.upper()}>").otherwise(F.get(found, i)), F.lit("")))), ""))
-        return F.when(r.worth_a_look(t), _pieces_and_found(r, t, joined)).otherwise(t)
-    for r in reversed(RECOGNISERS):
-        text = let(text, lambda t, r=r: replaced(r, t))
+        return lambda t: F.when(r.worth_a_look(t), _pieces_and_found(r, t, joined)).otherwise(t)
+    for recogniser in reversed(RECOGNISERS):
+        text = let(text, replaced(recogniser))
     return text
