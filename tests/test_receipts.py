@@ -1,224 +1,87 @@
-"""Receipt extractors: a hand-built receipt, and the chunked Spark plans against plain-Python
-readings of the same rules on random cell sequences (tiny chunks force every carry path).
-
-All receipts, names, tax ids and protocols here are made up for the tests.
-"""
+"""Receipts read from workbook cells and document texts. All funds, ids and protocols are made up
+for the tests."""
 
 from __future__ import annotations
 
 import random
-import re
 
-import pytest
 from pyspark.sql import functions as F
 
 from fundlens import SENTINEL
-from fundlens.operators.receipts.anchored import anchored_receipts
-from fundlens.operators.receipts.grid import block_receipts, nearby_receipts
-from fundlens.operators.receipts.sequential import sequential_receipts
+from fundlens.operators.checks import check_month, consolidate_findings, findings_segments
+from fundlens.operators.dedup import latest_per_key
 from fundlens.operators.receipts.text import text_receipts
+from fundlens.operators.receipts.whole import balancete_receipts, cda_receipts, whole_receipts
 from fundlens.sources.cells import land_cells
 
-KEY = re.compile(r"(\d{2}\.\d{3}\.\d{3}/\d{4}-\d{2})")
-
-RECEIPT = [
-    "Protocolo de Confirmação", None,
-    "Status:", "Ativo",
-    "Competência:", "07/2025",
-    "Nome do Arquivo:", "BAL_082025.xml",
-    "Participante:", "FUNDO ALFA",
-    None, "11.222.333/0001-81",
-    "Tipo do Participante:", "FI",
-    "Data Ação:", "05/09/2025 10:11:12",
-    "Nº Protocolo:", "SCW1234567",
-]
 
-
-def grid(spark, docs):
-    """Cells of two-column receipts: ``docs`` maps doc_id to a flat list, two cells per row."""
-    rows = [(d, 0, i // 2, i % 2, t) for d, cells in docs.items() for i, t in enumerate(cells)]
-    raw = spark.createDataFrame(rows, "doc_id long, sheet int, row int, col int, text string")
-    return land_cells(raw, rows_per_bucket=3)
+def receipt(key, protocol, period, name="FUNDO ALFA", status="Ativo", time="05/09/2025 10:11:12",
+            file="BAL_082025.xml", anchor="Nº Protocolo:"):
+    """The rows of one receipt, label and value; a value may be missing."""
+    return [("Protocolo de Confirmação", None), ("Status:", status), ("Competência:", period), ("Nome do Arquivo:", file),
+            ("Participante:", name), (None, key), ("Tipo do Participante:", "FI"), ("Data Ação:", time),
+            (anchor, protocol), ("Código de Verificação:", "65f8751c976ee238503230192b4e95dc")]
 
 
-def sequence(spark, docs):
-    """Cells in one column: ``docs`` maps doc_id to the texts in reading order."""
-    rows = [(d, 0, i, 0, t) for d, cells in docs.items() for i, t in enumerate(cells)]
+def landed(spark, documents, **how):
+    rows = [(d, 0, i, 1 + c, text) for d, receipts in documents.items()
+            for i, row in enumerate(r for one in receipts for r in one) for c, text in enumerate(row)]
     raw = spark.createDataFrame(rows, "doc_id long, sheet int, row int, col int, text string")
-    return land_cells(raw, rows_per_bucket=4)
+    return land_cells(raw, **how)
 
 
 def test_land_cells_drops_blanks_copies_and_numbers(spark):
     raw = spark.createDataFrame(
-        [(1, 0, 0, 0, " a "), (1, 0, 0, 0, " a "), (1, 0, 0, 1, "nan"), (1, 0, 1, 0, " "),
+        [(1, 0, 0, 0, " a "), (1, 0, 0, 0, " a "), (1, 0, 0, 1, "nan"), (1, 0, 1, 0, " "),
          (1, 1, 0, 0, "b"), (1, 0, 2, 3, "c"), (2, 0, 5, 0, None), (2, 0, 6, 0, "d")],
         "doc_id long, sheet int, row int, col int, text string")
     got = sorted(tuple(r) for r in land_cells(raw, rows_per_bucket=1).collect())
     assert got == [(1, 0, 0, 0, 1, "a"), (1, 0, 2, 3, 2, "c"), (1, 1, 0, 0, 3, "b"), (2, 0, 6, 0, 1, "d")]
 
 
-def test_hand_receipt_all_extractors(spark):
-    cells = grid(spark, {7: RECEIPT})
-    x1 = anchored_receipts(cells, chunk_size=4).collect()
-    assert [(r.CNPJ_Masked, r.Participante, r.CDA_Protocolo, r.CDA_Competencia, r.CDA_Status)
-            for r in x1] == [("11.222.333/0001-81", "FUNDO ALFA", "SCW1234567", "2025-07", "Ativo")]
-    assert str(x1[0].Data_Acao) == "2025-09-05 10:11:12"
-    x2 = sequential_receipts(cells, chunk_size=4).collect()
-    assert [(r.CNPJ, r.Balancete_Protocolo, r.Balancete_Competencia, r.Balancete_Status) for r in x2] == [
-        ("11.222.333/0001-81", "SCW1234567", "08/2025", "Ativo")]
-    x3 = block_receipts(cells).collect()
-    assert [(r.CNPJ, r.Balancete_Protocolo, r.Balancete_Competencia) for r in x3] == [
-        ("11.222.333/0001-81", "", "2025-07")]
-    x4 = nearby_receipts(cells).collect()
-    assert [(r.CNPJ, r.Balancete_Protocolo, r.Balancete_Competencia) for r in x4] == [
-        ("11.222.333/0001-81", "SCW1234567", "07/2025")]
-    text = "\n".join(t for t in RECEIPT if t)
-    pages = spark.createDataFrame([(9, 0, text)], "doc_id long, page int, text string")
-    x5 = text_receipts(pages, block_size=1000).collect()
-    assert [(r.CNPJ, r.Balancete_Protocolo, r.Balancete_Competencia, r.Balancete_Status) for r in x5] == [
-        ("11.222.333/0001-81", "1234567", "07/2025", "Ativo")]
-
-
-def test_block_receipt_etf_and_protocol_below(spark):
-    cells = grid(spark, {1: ["Participante:", "ACAUA ETF INDICE", None, "01.015.414/0001-57"],
-                         2: ["Competência:", "2025-03", "Participante:", "FUNDO", "Protocolo", None,
-                             "SCW7654321", None, None, "00.000.000/0001-91"]})
-    got = {r.doc_id: (r.CNPJ, r.Balancete_Protocolo, r.Balancete_Competencia) for r in block_receipts(cells).collect()}
-    assert got[1] == ("01.015.414/0001-57", SENTINEL, "")
-    assert got[2] == ("00.000.000/0001-91", "SCW7654321", "2025-03")
-
-
-# ---------------------------------------------------------------- sequential reading
-
-ANCHORS_UP = ("Nº PROTOCOLO", "N° PROTOCOLO", "NO PROTOCOLO", "Nº DO PROTOCOLO", "N° DO PROTOCOLO")
-
-
-def sequential_python(texts):
-    """Plain reading of the label/value rules, cell by cell."""
-    out, cur = [], dict.fromkeys(["key", "proto", "comp", "file", "status"])
-
-    def close():
-        if cur["key"] and cur["proto"]:
-            d = cur["key"]
-            masked = f"{d[:2]}.{d[2:5]}.{d[5:8]}/{d[8:12]}-{d[12:]}"
-            out.append((masked, cur["proto"], cur["file"] or cur["comp"] or "", cur["status"] or ""))
-            cur.update(dict.fromkeys(cur))
-
-    i, n = 0, len(texts)
-    while i < n:
-        up = texts[i].upper()
-        nxt = texts[i + 1] if i + 1 < n else ""
-        if up.startswith("PROTOCOLO DE CONFIRMA"):
-            close()
-            i += 1
-        elif up.startswith("PARTICIPANTE"):
-            close()
-            for j in range(i + 1, min(i + 12, n)):
-                m = KEY.search(texts[j])
-                if m:
-                    cur["key"] = re.sub(r"\D", "", m.group(1))
-                    break
-            i += 1
-        elif up.startswith("NOME DO ARQUIVO"):
-            m = re.search(r"(\d{6})(?!\d)", nxt)
-            if m:
-                cur["file"] = f"{m.group(1)[:2]}/{m.group(1)[2:]}"
-            i += 2
-        elif up.startswith("COMPET"):
-            m = re.search(r"(\b\d{2}/\d{4}\b)", nxt)
-            m3 = re.search(r"\b(\d{2})/(\d{2})/(\d{4})\b", nxt)
-            if m:
-                cur["comp"] = m.group(1)
-            elif m3:
-                cur["comp"] = f"{m3.group(2)}/{m3.group(3)}"
-            i += 2
-        elif up.startswith("STATUS"):
-            if nxt:
-                cur["status"] = nxt
-            i += 2
-        elif up.startswith(ANCHORS_UP):
-            cur["proto"] = nxt[:-2] if nxt.endswith(".0") else nxt
-            i += 2
-        else:
-            i += 1
-    close()
-    return out
-
-
-TOKENS = ["PROTOCOLO DE CONFIRMAÇÃO", "Participante:", "11.222.333/0001-81", "22.333.444/0005-99",
-          "CNPJ: 01.015.414/0001-57", "Nome do Arquivo:", "BAL_082025.xml", "bal_20240531.xml",
-          "Competência:", "07/2025", "01/06/2025", "Status:", "Ativo", "Processado", "Nº Protocolo:",
-          "N° do Protocolo", "No Protocolo:", "SCW1234567", "123456.0", "Tipo do Participante:",
-          "FI", "texto livre", "Data Ação:", "05/09/2025 10:11:12"]
-
-
-def random_docs(seed, count=6):
-    rng = random.Random(seed)
-    return {d: [rng.choice(TOKENS) for _ in range(rng.choice([0, 3, 17, 60]))] for d in range(count)}
-
-
-@pytest.mark.parametrize("seed,chunk", [(1, 2), (2, 5), (3, 1 << 16), (4, 3)])
-def test_sequential_matches_python(spark, seed, chunk):
-    docs = random_docs(seed)
-    got = sequential_receipts(sequence(spark, docs), chunk_size=chunk).collect()
-    by_doc = {}
-    for r in sorted(got, key=lambda r: (r.doc_id, r.seq)):
-        by_doc.setdefault(r.doc_id, []).append(
-            (r.CNPJ, r.Balancete_Protocolo, r.Balancete_Competencia, r.Balancete_Status))
-    for d, texts in docs.items():
-        assert by_doc.get(d, []) == sequential_python(texts), d
-
-
-# ---------------------------------------------------------------- anchored reading
-
-ANCHORS_LOW = ("nº protocolo", "n° protocolo", "no protocolo", "nº do protocolo", "n° do protocolo")
-STOPS = ("tipo do participante", "data ação", "data acao", "nº protocolo", "n° protocolo",
-         "nº do protocolo", "n° do protocolo")
-NOT_VALUE = re.compile(r"^(protocolo de confirma|status:|informe:|opera|documento:|compet|usuário|usuario|"
-                       r"nº do recebimento|nome do arquivo|participante:|tipo do participante|data ação:|data acao:)")
-
-
-def anchored_python(texts):
-    out = []
-    for i, t in enumerate(texts):
-        if not t.lower().startswith(ANCHORS_LOW):
-            continue
-        proto = next((x for x in texts[i + 1:] if not NOT_VALUE.match(x.lower())), None)
-        if proto is not None and proto.endswith(".0"):
-            proto = proto[:-2]
-        key = name = None
-        for k in range(i, -1, -1):
-            if texts[k].lower().startswith("participante"):
-                for x in texts[k + 1:]:
-                    if x.lower().startswith(STOPS):
-                        break
-                    name = x if name is None else name
-                    m = KEY.search(x)
-                    if m:
-                        key = m.group(1)
-                        break
-                break
-
-        def after(prefixes):
-            for k in range(i, -1, -1):
-                if texts[k].lower().startswith(prefixes):
-                    return texts[k + 1] if k + 1 < len(texts) else None
-            return None
-        status = after(("status:",))
-        if key and proto:
-            out.append((key, name, proto, status or ""))
-    return out
-
-
-@pytest.mark.parametrize("seed,chunk", [(11, 2), (12, 7), (13, 1 << 16)])
-def test_anchored_matches_python(spark, seed, chunk):
-    docs = random_docs(seed)
-    got = anchored_receipts(sequence(spark, docs), chunk_size=chunk).collect()
-    by_doc = {}
-    for r in sorted(got, key=lambda r: (r.doc_id, r.pos)):
-        by_doc.setdefault(r.doc_id, []).append((r.CNPJ_Masked, r.Participante, r.CDA_Protocolo, r.CDA_Status))
-    for d, texts in docs.items():
-        assert by_doc.get(d, []) == anchored_python(texts), d
+def test_every_receipt_keeps_its_own_fields(spark):
+    anchors = ["Nº Protocolo:", "N° do Protocolo:", "No Protocolo:", "nº protocolo"]
+    made = [(f"11.222.{i:03d}/0001-81", None if i % 5 == 0 else f"SCW{1000 + i}", f"{i % 12 + 1:02d}/2024") for i in range(40)]
+    cells = landed(spark, {7: [receipt(*m, anchor=anchors[i % 4]) for i, m in enumerate(made)]})
+    for bucket in (3, 4096):
+        got = {r.receipt: (r.key, r.protocol, r.period) for r in whole_receipts(cells, bucket).collect()}
+        assert got == {i + 1: (k.replace(".", "").replace("/", "").replace("-", ""), p, m) for i, (k, p, m) in enumerate(made)}
+
+
+def test_cda_fields_and_forms(spark):
+    cells = landed(spark, {1: [receipt("CNPJ: 11.222.333/0001-81", "1234567.0", "7/2025"), receipt("11222333000181", "SCW9", "set/25"),
+                               receipt("11.222.333/0001-81", None, "07/2025"), receipt(None, "SCW8", "07/2025"),
+                               receipt("11.222.333/0001-81", "SCW7", "sem data", time=None, status=None)]})
+    got = [tuple(r)[3:] for r in cda_receipts(cells).drop("CNPJ_Masked", "Participante").orderBy("receipt").collect()]
+    assert [g[:3] for g in got] == [("1234567", "2025-07", "Ativo"), ("SCW9", "2025-09", "Ativo"), ("SCW7", "sem data", "")]
+    assert str(got[0][3]) == "2025-09-05 10:11:12" and got[2][3] is None
+
+
+def test_balancete_fields_and_forms(spark):
+    key = "11.222.333/0001-81"
+    cells = landed(spark, {1: [receipt(key, "SCW1", "07/2025"), receipt(key, None, "07/2025", name="ALFA ETF INDICE"),
+                               receipt(key, None, None, file="BAL_20250831.xml")]})
+    fields = ["Balancete_Protocolo", "Balancete_Competencia"]
+    by_label = balancete_receipts(cells).orderBy("receipt").select(*fields).collect()
+    by_file = balancete_receipts(cells, period_from_file=True).orderBy("receipt").select(*fields).collect()
+    assert [tuple(r) for r in by_label] == [("SCW1", "07/2025"), (SENTINEL, "07/2025"), ("", "")]
+    assert [tuple(r) for r in by_file] == [("SCW1", "08/2025"), (SENTINEL, "08/2025"), ("", "")]
+
+
+def test_latest_per_key_with_large_ids_null_times_and_ties(spark):
+    rows = [("a", 500_000_002, 1, "2025-01-01", "late id"), ("a", 500_000_001, 9, "2025-01-01", "first"),
+            ("a", 1, 1, None, "no time"), ("b", 9_000_000_000, 2, None, "second"), ("b", 9_000_000_000, 1, None, "only")]
+    df = spark.createDataFrame(rows, "k string, doc_id long, receipt long, t string, v string")
+    got = {r.k: r.v for r in latest_per_key(df, "k", "t", ["doc_id", "receipt"]).collect()}
+    assert got == {"a": "first", "b": "only"}
+
+
+def test_findings_are_one_row_per_fund(spark):
+    rows = [("11.222.333/0001-81", "ALFA", "01/07/2025", "01/08/2025"), ("11222333000181", "ALFA LTDA", "01/08/2025", "01/06/2025"),
+            (None, "BETA", "01/07/2025", "01/08/2025"), (None, "GAMA", "01/07/2025", "01/08/2025")]
+    sheet = spark.createDataFrame(rows, "CNPJ string, Nome_do_Fundo string, CDA_Competencia string, Balancete_Competencia string")
+    got = findings_segments(consolidate_findings(check_month(sheet, "08/2025"))).collect()
+    assert sorted((r.CNPJ or "", r.segment) for r in got) == [("", "cda_only"), ("", "cda_only"), ("11.222.333/0001-81", "both")]
 
 
 def test_text_receipts_blocks_do_not_change_results(spark):
