@@ -3,7 +3,7 @@
 Two sets of sizes m and n have a Jaccard similarity of at least 3/4 only if they share at least
 3/7 of m + n shingles. Three facts narrow the search without losing a pair:
 
-1. Order all shingles by hash. Sets that alike share one among the first quarter (plus one) of
+1. Order all shingles by hash. Sets that are alike share one among the first quarter (plus one) of
    either, so only documents with such a *key* in common are compared. Equal sets are compared
    once, as one class.
 2. Hash the shingles into ``GROUPS`` groups and count. The overlap of two sets is at most the sum
@@ -17,6 +17,7 @@ work of its own. No partner or candidate is ever dropped.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -64,12 +65,12 @@ def group_counts(s: np.ndarray) -> np.ndarray:
 
 
 def packed_counts(s: np.ndarray) -> bytes:
-    """The counts in two bytes each, or four where the set is so large that it needs them."""
-    return group_counts(s).astype("<u2" if len(s) < 1 << 16 else "<u4").tobytes()
+    """The counts, most of them small, compressed: they travel with every key of a document."""
+    return zlib.compress(group_counts(s).astype("<i4").tobytes(), 1)
 
 
 def unpacked_counts(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, "<u2" if len(data) == 2 * GROUPS else "<u4").astype(np.int32)
+    return np.frombuffer(zlib.decompress(data), "<i4")
 
 
 def enough(overlap: np.ndarray | int, sizes: np.ndarray | int) -> np.ndarray | bool:

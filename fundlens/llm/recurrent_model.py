@@ -218,18 +218,19 @@ class Network:
         return total / np.log(10)
 
 
-def _stretch(classes: np.ndarray, key: int) -> np.ndarray:
-    start = key % max(1, len(classes) - STRETCH + 1)
-    return classes[start:start + STRETCH]
+def _stretch(words: list[bytes], key: int) -> list[bytes]:
+    start = key % max(1, len(words) - STRETCH + 1)
+    return words[start:start + STRETCH]
 
 
 def train_network(docs: DataFrame, known: Vocabulary) -> Network:
     """Trained on ``docs`` (``doc_id, text``) as the module describes."""
     first = docs.filter(F.length("text") <= 20_000).orderBy(F.xxhash64("doc_id"), "text").limit(START_DOCUMENTS).collect()
-    classes = [known.look_up(tokens(r["text"]))[1].astype(np.int64) for r in first]
+    started_on = [tokens(r["text"]) for r in first]
+    classes = lambda words: known.look_up(words)[1].astype(np.int64)
     network = Network()
     for k in range(START_PASSES):
-        network.train([_stretch(c, k * STRETCH) for c in classes], 0.02 * 0.8 ** k)
+        network.train([classes(_stretch(words, k * STRETCH)) for words in started_on], 0.02 * 0.8 ** k)
     started = network.flat.copy()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,7 +238,7 @@ def train_network(docs: DataFrame, known: Vocabulary) -> Network:
         for batch in batches:
             for start in range(0, batch.num_rows, 8 * LANES):
                 part = batch.slice(start, 8 * LANES)
-                lent = [_stretch(known.look_up(tokens(text.as_py()))[1].astype(np.int64), key)
+                lent = [classes(_stretch(tokens(text.as_py()), key))
                         for key, text in zip(part.column(0).to_pylist(), part.column(1))]
                 own.train(lent, 0.001)
                 n += len(lent)
