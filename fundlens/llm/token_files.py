@@ -37,27 +37,43 @@ SAMPLE_DOCUMENTS, SAMPLE_CHARS = 1000, 20_000
 """The dictionary learns from so many documents of at most so many characters, those first in
 order of a hash of their id."""
 CACHED = 600_000
+BYTE_LETTERS = dict(zip([b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)], range(256, 512)))
+"""Byte-level vocabularies write a byte as the Latin-1 character of its number; blanks and control
+characters are written as those from 256 on, in order."""
 
 
 class WordTokenizer:
     """Ids of whole texts for a tokenizer that never joins text across white space: each distinct
     word goes through the library once per cache. Letters and the full stops, commas and other
-    ASCII marks after them are separate tokens to it, so they are looked up apart."""
+    ASCII marks after them are separate tokens to it, so they are looked up apart. A word of
+    Latin letters needs no normalizing or splitting and goes straight to the library's merges."""
 
     MARKS = ".,;:!?|%&*$#)"
+    LATIN = "\u0180"  # the first character beyond the letters that are composed as they are written
 
     def __init__(self, definition: str):
         self.library = Tokenizer.from_str(definition)
+        self.merges = self.library.model
         self.known: dict[str, bytes] = {"": b""}
+        self.direct = all(self._merged_ids(w) == self._whole_ids(w) for w in ("tokenizer", "\u00e9", "\u00e0\u0142\u00f8w"))
+
+    def _whole_ids(self, word: str) -> list[int]:
+        return self.library.encode(word, add_special_tokens=False).ids
+
+    def _merged_ids(self, word: str) -> list[int]:
+        letters = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return [token.id for token in self.merges.tokenize(letters)]
 
     def _library_ids(self, word: str) -> bytes:
-        return np.array(self.library.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        direct = self.direct and word.isalpha() and max(word) < self.LATIN
+        ids = self._merged_ids(word) if direct else self._whole_ids(word)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _word(self, word: str) -> bytes:
         if len(self.known) >= CACHED:
             self.known = {"": b""}
         letters = word.rstrip(self.MARKS)
-        if letters != word and letters and letters[-1].isalpha():
+        if letters != word and letters and letters[-1].lower()[-1].isalpha():
             ids = self._part(letters) + self._part(word[len(letters):])
         else:
             ids = self._part(word)
@@ -65,7 +81,7 @@ class WordTokenizer:
         return ids
 
     def _part(self, part: str) -> bytes:
-        plain = part.lower() if part.isascii() else part  # the tokenizer lower-cases anyway
+        plain = part.lower() if part.isascii() or max(part) < self.LATIN else part  # the tokenizer lower-cases anyway
         if (ids := self.known.get(plain)) is None:
             ids = self.known[plain] = self._library_ids(plain)
         return ids
