@@ -81,7 +81,8 @@ class WordTokenizer:
         return ids
 
     def _part(self, part: str) -> bytes:
-        plain = part.lower() if part.isascii() or max(part) < self.LATIN else part  # the tokenizer lower-cases anyway
+        # The tokenizer lower-cases anyway, but only after it has looked for special tokens.
+        plain = part.lower() if part.isalpha() and max(part) < self.LATIN else part
         if (ids := self.known.get(plain)) is None:
             ids = self.known[plain] = self._library_ids(plain)
         return ids
