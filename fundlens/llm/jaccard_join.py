@@ -31,6 +31,9 @@ from fundlens.session import checkpointed, map_batches
 
 SHINGLE = 5
 GROUPS = 256
+LONG, FINE_GROUPS = 1536, 2048
+"""Sets of at least ``LONG`` shingles are counted in more groups: with many shingles to a group, the
+counts of unrelated sets look alike. ``FINE_GROUPS`` is a multiple of ``GROUPS``."""
 LEAF = 32
 TILE = 4096
 """Documents of one key or block that a single task compares with each other."""
@@ -60,13 +63,13 @@ def keys(s: np.ndarray) -> np.ndarray:
     return s[:len(s) - -(-3 * len(s) // 4) + 1]
 
 
-def group_counts(s: np.ndarray) -> np.ndarray:
-    return np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.int32)
+def group_counts(s: np.ndarray, groups: int = GROUPS) -> np.ndarray:
+    return np.bincount((s % np.uint64(groups)).astype(np.int64), minlength=groups).astype(np.int32)
 
 
 def packed_counts(s: np.ndarray) -> bytes:
     """The counts, most of them small, compressed: they travel with every key of a document."""
-    return zlib.compress(group_counts(s).astype("<i4").tobytes(), 1)
+    return zlib.compress(group_counts(s, FINE_GROUPS if len(s) >= LONG else GROUPS).astype("<i4").tobytes(), 1)
 
 
 def unpacked_counts(data: bytes) -> np.ndarray:
@@ -112,8 +115,10 @@ class RTree:
             self.below = (RTree(counts, sizes, order[:half]), RTree(counts, sizes, order[half:]))
 
 
-def candidate_pairs(counts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int]]:
-    """All pairs whose summed smaller counts reach the overlap they need."""
+def candidate_pairs(counts: np.ndarray, sizes: np.ndarray, fine: dict[int, np.ndarray] | None = None) -> Iterator[tuple[int, int]]:
+    """All pairs whose summed smaller counts reach the overlap they need, also by the ``fine`` counts
+    where both have such."""
+    fine = fine or {}
     root = RTree(counts, sizes, np.arange(len(sizes)))
     waiting = [(root, root)]
     while waiting:
@@ -128,8 +133,10 @@ def candidate_pairs(counts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int
         else:
             bound = np.minimum(counts[a.members][:, None], counts[b.members][None]).sum(2)
             fit = enough(bound, sizes[a.members][:, None] + sizes[b.members][None])
-            for i, j in zip(*np.nonzero(np.triu(fit, 1) if a is b else fit)):
-                yield int(a.members[i]), int(b.members[j])
+            left, right = np.nonzero(np.triu(fit, 1) if a is b else fit)
+            for i, j in zip(a.members[left].tolist(), b.members[right].tolist()):
+                if i not in fine or j not in fine or enough(int(np.minimum(fine[i], fine[j]).sum()), int(sizes[i] + sizes[j])):
+                    yield i, j
 
 
 def tiled(rows: DataFrame, group: str, node: str) -> DataFrame:
@@ -164,9 +171,11 @@ def compare_groups(rows: DataFrame, group: list[str], compare: Callable[[list[di
 
 def _possible(rows: list[dict]) -> Iterator[tuple[int, int]]:
     """Links that connect what the count vectors can't rule out."""
-    counts = np.stack([unpacked_counts(r["counts"]) for r in rows])
+    given = [unpacked_counts(r["counts"]) for r in rows]
+    counts = np.stack([c.reshape(-1, GROUPS).sum(0, dtype=np.int32) for c in given])
+    fine = {i: c for i, c in enumerate(given) if len(c) > GROUPS}
     forest = Forest(len(rows))
-    for i, j in candidate_pairs(counts, np.array([r["size"] for r in rows])):
+    for i, j in candidate_pairs(counts, np.array([r["size"] for r in rows]), fine):
         if forest.join(i, j):
             yield rows[i]["node"], rows[j]["node"]
 

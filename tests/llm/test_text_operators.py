@@ -46,6 +46,15 @@ def test_similar_documents_exactly(docs):
     assert jaccard_join.link_documents(docs.limit(0)).count() == 0
 
 
+def test_long_documents_are_linked_by_what_they_share(spark):
+    # Made-up words. The similar pair differs at its end; the third text shares a passage only.
+    rng = np.random.default_rng(2)
+    one, other = ([f"w{k}" for k in rng.integers(0, 9000, 6000)] for _ in range(2))
+    texts = [one, one[:5300] + other[:700], other[:5000] + one[:1000], one[:1500]]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in jaccard_join.link_documents(rows).collect()} == {0: 0, 1: 0, 2: 2, 3: 3}
+
+
 def test_tiles_lose_no_pair(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "TILE", 3)
     rows = spark.range(20).select(F.lit(1).alias("group"), F.col("id").alias("node"))
@@ -82,6 +91,9 @@ def test_token_files_round_trip(spark, docs, folder, tmp_path):
     for r in got:
         ids = library.encode(texts[r.doc_id], add_special_tokens=False).ids + [2]
         assert np.frombuffer(r.ids, "<u4").tolist() == ids and r.n_tokens == len(ids)
+    for text in ["\u0130, x", "<|endoftext|> <|ENDOFTEXT|>", "\u0152uvre \u00c9t\u00e9! e\u0301", "it's 12%", "\u03a3\u03a3 a\u00a0b"]:
+        own = token_files.word_tokenizer(definition).encode(text)
+        assert np.frombuffer(own, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
 def test_mix_meets_targets(docs):
