@@ -23,7 +23,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.llm.components import components
@@ -81,52 +81,58 @@ def enough(overlap: np.ndarray | int, sizes: np.ndarray | int) -> np.ndarray | b
     return 7 * overlap >= 3 * sizes
 
 
-class Forest:
-    """Union-find over the documents of one comparison."""
+class Groups:
+    """Which documents of one comparison are connected so far: those with the same label."""
 
     def __init__(self, n: int):
-        self.parent = np.arange(n)
+        self.label = np.arange(n)
 
-    def root(self, i: int) -> int:
-        while self.parent[i] != i:
-            self.parent[i] = self.parent[self.parent[i]]
-            i = self.parent[i]
-        return i
+    def one(self, *members: np.ndarray) -> bool:
+        """Whether all given documents are connected with each other."""
+        first = self.label[members[0][0]]
+        return all((self.label[m] == first).all() for m in members)
 
-    def join(self, i: int, j: int) -> bool:
-        i, j = self.root(i), self.root(j)
-        self.parent[max(i, j)] = min(i, j)
-        return i != j
+    def join(self, i: int, j: int) -> None:
+        low, high = sorted((self.label[i], self.label[j]))
+        self.label[self.label == high] = low
 
 
 class RTree:
-    """Boxes over count vectors, bulk loaded: documents are halved along the count that varies
-    most until ``LEAF`` are left. ``sizes`` are bounded like one more count."""
+    """Boxes over count vectors, bulk loaded: documents are halved by size while their sizes are too
+    far apart for all to be alike, then along the count that varies most, until ``LEAF`` are left."""
 
     def __init__(self, counts: np.ndarray, sizes: np.ndarray, members: np.ndarray):
         self.members = members
         own = counts[members]
-        self.high, self.least = own.max(0), int(sizes[members].min())
+        self.high = own.max(0)
+        self.least, self.most = int(sizes[members].min()), int(sizes[members].max())
         self.below: tuple[RTree, ...] = ()
         if len(members) > LEAF:
-            axis = int(np.argmax(own.max(0) - own.min(0)))
-            order = members[np.argsort(own[:, axis], kind="stable")]
+            by = sizes[members] if 3 * self.most > 4 * self.least else own[:, np.argmax(self.high - own.min(0))]
+            order = members[np.argsort(by, kind="stable")]
             half = len(order) // 2
             self.below = (RTree(counts, sizes, order[:half]), RTree(counts, sizes, order[half:]))
 
+    def may_match(self, other: RTree) -> bool:
+        """Whether any document here could share enough with any document there."""
+        sizes = self.least + other.least
+        return (enough(min(self.most, other.most), sizes)
+                and enough(int(np.minimum(self.high, other.high).sum()), sizes))
 
-def candidate_pairs(counts: np.ndarray, sizes: np.ndarray, fine: dict[int, np.ndarray] | None = None) -> Iterator[tuple[int, int]]:
-    """All pairs whose summed smaller counts reach the overlap they need, also by the ``fine`` counts
-    where both have such."""
+
+def candidate_pairs(counts: np.ndarray, sizes: np.ndarray, groups: Groups,
+                    fine: dict[int, np.ndarray] | None = None) -> Iterator[tuple[int, int]]:
+    """The pairs whose summed smaller counts reach the overlap they need, also by the ``fine`` counts
+    where both have such. Pairs that ``groups`` connects by the time they come up are left out."""
     fine = fine or {}
     root = RTree(counts, sizes, np.arange(len(sizes)))
     waiting = [(root, root)]
     while waiting:
         a, b = waiting.pop()
-        if not enough(int(np.minimum(a.high, b.high).sum()), a.least + b.least):
+        if not a.may_match(b) or groups.one(a.members, b.members):
             continue
-        if a is b and a.below:
-            waiting += [(a.below[0], a.below[0]), (a.below[1], a.below[1]), a.below]
+        if a is b and a.below:  # the halves themselves come first: they may connect all there is
+            waiting += [a.below, (a.below[1], a.below[1]), (a.below[0], a.below[0])]
         elif a.below or b.below:
             split, other = (a, b) if len(a.members) >= len(b.members) else (b, a)
             waiting += [(child, other) for child in split.below]
@@ -135,7 +141,8 @@ def candidate_pairs(counts: np.ndarray, sizes: np.ndarray, fine: dict[int, np.nd
             fit = enough(bound, sizes[a.members][:, None] + sizes[b.members][None])
             left, right = np.nonzero(np.triu(fit, 1) if a is b else fit)
             for i, j in zip(a.members[left].tolist(), b.members[right].tolist()):
-                if i not in fine or j not in fine or enough(int(np.minimum(fine[i], fine[j]).sum()), int(sizes[i] + sizes[j])):
+                if groups.label[i] != groups.label[j] and (i not in fine or j not in fine or enough(
+                        int(np.minimum(fine[i], fine[j]).sum()), int(sizes[i] + sizes[j]))):
                     yield i, j
 
 
@@ -170,26 +177,31 @@ def compare_groups(rows: DataFrame, group: list[str], compare: Callable[[list[di
 
 
 def _possible(rows: list[dict]) -> Iterator[tuple[int, int]]:
-    """Links that connect what the count vectors can't rule out."""
+    """Links that connect what sizes and count vectors can't rule out."""
+    rows = sorted(rows, key=lambda r: r["size"])
+    sizes = np.array([r["size"] for r in rows])
+    near = 3 * sizes[1:] <= 4 * sizes[:-1]
+    partnered = np.append(near, False) | np.append(False, near)  # the next smaller or larger is near in size
+    rows, sizes = [r for r, p in zip(rows, partnered) if p], sizes[partnered]
+    if not rows:
+        return
     given = [unpacked_counts(r["counts"]) for r in rows]
     counts = np.stack([c.reshape(-1, GROUPS).sum(0, dtype=np.int32) for c in given])
-    fine = {i: c for i, c in enumerate(given) if len(c) > GROUPS}
-    forest = Forest(len(rows))
-    for i, j in candidate_pairs(counts, np.array([r["size"] for r in rows]), fine):
-        if forest.join(i, j):
-            yield rows[i]["node"], rows[j]["node"]
+    groups = Groups(len(rows))
+    for i, j in candidate_pairs(counts, sizes, groups, {i: c for i, c in enumerate(given) if len(c) > GROUPS}):
+        groups.join(i, j)
+        yield rows[i]["node"], rows[j]["node"]
 
 
 def _similar(rows: list[dict]) -> Iterator[tuple[int, int]]:
     """Links that connect what is similar. Pairs already connected need no comparison."""
     sets = [shingles(r["text"]) for r in rows]
-    forest = Forest(len(rows))
-    for i, j in candidate_pairs(np.stack([group_counts(s) for s in sets]), np.array([len(s) for s in sets])):
-        if forest.root(i) != forest.root(j):
-            shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if enough(shared, len(sets[i]) + len(sets[j])):
-                forest.join(i, j)
-                yield rows[i]["node"], rows[j]["node"]
+    groups = Groups(len(rows))
+    for i, j in candidate_pairs(np.stack([group_counts(s) for s in sets]), np.array([len(s) for s in sets]), groups):
+        shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+        if enough(shared, len(sets[i]) + len(sets[j])):
+            groups.join(i, j)
+            yield rows[i]["node"], rows[j]["node"]
 
 
 def _summaries(docs: DataFrame) -> DataFrame:
@@ -209,6 +221,14 @@ def _summaries(docs: DataFrame) -> DataFrame:
                        "doc_id bigint, n_shingles bigint, digest binary, keys array<bigint>, counts binary")
 
 
+def _common_keys(keyed: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` (``node, key``) whose key another row has too. Most keys have one
+    document and end here, after the only shuffle that all keys take part in."""
+    same = Window.partitionBy("key").orderBy("node")
+    other = F.coalesce(F.lag("node").over(same), F.lead("node").over(same))
+    return keyed.withColumn("_other", other).filter("_other is not null").drop("_other")
+
+
 def link_documents(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id, text``):
     the component is the smallest ``doc_id`` reachable over links between similar documents.
@@ -217,22 +237,21 @@ def link_documents(docs: DataFrame) -> DataFrame:
     the same id count as one document: what any of them links to, all do. Rows without an id
     get no component.
     """
-    every = checkpointed(_summaries(docs))
+    every = checkpointed(_summaries(docs).withColumn("row", F.monotonically_increasing_id()))
     filled = every.filter("n_shingles > 0 and doc_id is not null")
-    classes = checkpointed(filled.groupBy("digest").agg(F.min("doc_id").alias("node")))
-    nodes = (filled.join(classes, "digest").filter(F.col("doc_id") == F.col("node"))
-             .select("node", F.col("n_shingles").alias("size"), "keys", "counts"))
-    nodes = checkpointed(nodes)
-
-    keyed = nodes.select("node", F.explode("keys").alias("key"))
-    # Keys with the same documents behind them are one comparison; most keys have one document.
-    alike = (keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("low"), F.max("node").alias("high"),
-                                      F.bit_xor(F.xxhash64("node")).alias("who"))
-             .filter("low < high").groupBy("n", "low", "high", "who").agg(F.min("key").alias("key")))
-    alike = checkpointed(alike)
-    pairs = alike.filter("n = 2").select("key", F.explode(F.array("low", "high")).alias("node"))
-    more = keyed.join(alike.filter("n > 2").select("key"), "key").select("key", "node")
-    shared = tiled(pairs.union(more), "key", "node").join(nodes.drop("keys"), "node")
+    first = F.min(F.struct("doc_id", "row"))
+    classes = checkpointed(filled.groupBy("digest").agg(first.alias("_first"))
+                           .select("digest", F.col("_first.doc_id").alias("node"), F.col("_first.row").alias("row")))
+    nodes = filled.join(classes.drop("digest"), "row")
+
+    common = checkpointed(_common_keys(nodes.select("node", F.explode("keys").alias("key"))))
+    # Keys with the same documents behind them are one comparison.
+    alike = (common.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("low"), F.max("node").alias("high"),
+                                       F.bit_xor(F.xxhash64("node")).alias("who"))
+             .filter("low < high").groupBy("n", "low", "high", "who").agg(F.min("key").alias("key")).select("key"))
+    compared = checkpointed(common.join(alike, "key"))
+    counted = nodes.select("node", F.col("n_shingles").alias("size"), "counts")
+    shared = tiled(compared, "key", "node").join(counted, "node")
     blocks = components(compare_groups(shared, ["key", "tile"], _possible))
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("node"), "text").join(blocks, "node")
