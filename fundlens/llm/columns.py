@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 SPACES = r"[\x20\x09-\x0D]+"
@@ -32,3 +32,19 @@ def running_sums(numbers: Column) -> Column:
             F.slice(numbers, F.shiftleft(at(i), block) + 1, i.bitwiseAND(F.lit((1 << block) - 1)) + 1)))
     return let(F.transform(F.sequence(F.lit(0), F.shiftright(F.size(numbers), block)),
                            lambda b: total(F.slice(numbers, F.shiftleft(b, block) + 1, F.lit(1 << block)))), sums)
+
+
+def first_rows(ordered: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` rows of a sorted table, chosen on the executors. Collecting a plain ``limit``
+    would send ``n`` rows of every partition to the driver."""
+    return ordered.limit(n).coalesce(1)
+
+
+def sample_texts(docs: DataFrame, n: int, chars: int) -> list[Row]:
+    """Up to ``n`` rows of ``docs`` (``doc_id, text``) with texts of at most ``chars`` characters: those
+    first in order of a hash of their id. The lowest hashes, about ``2 * n`` of them, are enough to
+    find these, so no more are sorted, however large the table."""
+    key = F.xxhash64("doc_id")
+    highest = min(2**63 - 1, 2**65 * n // max(1, docs.count()) - 2**63)
+    lowest = docs.select("doc_id", "text").filter((key <= highest) & (F.length("text") <= chars))
+    return first_rows(lowest.orderBy(key, "doc_id", "text"), n).collect()

@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundlens.llm.columns import first_rows, sample_texts
 from fundlens.session import checkpointed, map_batches
 
 HIDDEN = 24
@@ -97,7 +98,7 @@ class Vocabulary:
 
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
-    top = counts.orderBy(F.col("n").desc(), "word").limit(SENT_COUNTS).toPandas()
+    top = first_rows(counts.orderBy(F.col("n").desc(), "word"), SENT_COUNTS).toPandas()
     end = int(_hash([END])[0])
     own = [end, *[w for w in top.word.head(OWN_CLASS + 1) if w != end][:OWN_CLASS]]
     rest = counts.filter(~F.col("word").isin(*own)).groupBy("ending").agg(
@@ -225,7 +226,7 @@ def _stretch(words: list[bytes], key: int) -> list[bytes]:
 
 def train_network(docs: DataFrame, known: Vocabulary) -> Network:
     """Trained on ``docs`` (``doc_id, text``) as the module describes."""
-    first = docs.filter(F.length("text") <= 20_000).orderBy(F.xxhash64("doc_id"), "text").limit(START_DOCUMENTS).collect()
+    first = sample_texts(docs, START_DOCUMENTS, 20_000)
     started_on = [tokens(r["text"]) for r in first]
     classes = lambda words: known.look_up(words)[1].astype(np.int64)
     network = Network()

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from fundlens.llm.columns import sample_texts
 from fundlens.session import map_batches
 
 MAGIC = b"TOKENS01"
@@ -143,8 +144,7 @@ class TokenFile:
 def train_dictionary(docs: DataFrame, definition: str, end_id: int) -> bytes:
     """The shared dictionary, from a bounded sample that comes to the driver. With too little
     text to train on, the sample's own ids serve as the dictionary."""
-    sample = (docs.filter(F.length("text") <= SAMPLE_CHARS).select("doc_id", "text")
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(SAMPLE_DOCUMENTS).collect())
+    sample = sample_texts(docs, SAMPLE_DOCUMENTS, SAMPLE_CHARS)
     end = struct.pack("<I", end_id)
     ids = [word_tokenizer(definition).encode(r["text"]) + end for r in sample]
     try:

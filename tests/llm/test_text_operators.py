@@ -9,8 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fundlens.llm import (chat, fingerprints, hilbert, jaccard_join, mixing, personal_data, quality, recurrent_model,
-                          sentencepieces, token_files)
+from fundlens.llm import (chat, columns, fingerprints, hilbert, jaccard_join, mixing, personal_data, quality,
+                          recurrent_model, sentencepieces, token_files)
 
 
 def shingle_sets(rows):
@@ -55,6 +55,14 @@ def test_long_documents_are_linked_by_what_they_share(spark):
     assert {r.doc_id: r.component_id for r in jaccard_join.link_documents(rows).collect()} == {0: 0, 1: 0, 2: 2, 3: 3}
 
 
+def test_samples_are_the_first_by_hash(spark):
+    docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("a"), (F.col("id") % 50).cast("int")).alias("text"))
+    first = docs.filter("length(text) <= 40").orderBy(F.xxhash64("doc_id")).limit(100).collect()
+    assert columns.sample_texts(docs, 100, 40) == first
+    assert len(columns.sample_texts(docs, 9000, 100)) == 5000
+    assert columns.sample_texts(docs.limit(0), 100, 40) == []
+
+
 def test_tiles_lose_no_pair(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "TILE", 3)
     rows = spark.range(20).select(F.lit(1).alias("group"), F.col("id").alias("node"))
