@@ -6,17 +6,18 @@ frequent words are classes of their own; all others fall into classes by their e
 network stays small however many distinct words there are, and every word, known or not, has a
 probability: those of a class sum to 1, one share being kept for unknown words.
 
-Counts cover every word of every training document. Training starts on a bounded sample; then
-every task goes on with a stretch of each of its own documents, and the weights are averaged.
-Backpropagation is cut after ``WINDOW`` words, the state is carried on, and scoring carries it
-through whole documents.
+Counts and training cover every word of every training document. Stretches of a bounded sample give
+the weights to start from; then every task trains on all of its own documents, and the weights are
+averaged by words. Backpropagation is cut after ``WINDOW`` words, but the state is carried through
+whole documents, in training as in scoring.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ OWN_CLASS = 95  # frequent words with a class of their own; one more for the end
 ENDINGS = 31  # classes for words with the most frequent endings; one more for all others
 CLASSES = OWN_CLASS + 1 + ENDINGS + 1
 WINDOW = 32
-STRETCH = 64  # words that a document lends to training, from a place fixed by its id
+STRETCH = 64  # words of each sampled document in one pass of the start; every pass takes the next ones
 LANES = 256
 START_DOCUMENTS, START_PASSES = 2000, 12
 """Training starts on so many documents, those first by a hash of their id, so many times over."""
@@ -149,48 +150,70 @@ class Network:
     def gradient(self, x: np.ndarray, y: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For one window (time by lanes) from state ``h``: the gradient, and the last state.
         ``y`` is -1 where a lane has ended."""
-        table, recurrence, output, _ = self.weights
+        _, recurrence, output, bias = self.weights
         kept = []
         for before in x:
             nxt, *parts = self.step(before, h)
             kept.append((h, *parts))
             h = nxt
-        states = np.stack([k[0] for k in kept[1:]] + [h])
-        error = np.exp(self.log_classes(states))
-        live = y >= 0
-        np.put_along_axis(error, np.maximum(y, 0)[..., None], np.take_along_axis(error, np.maximum(y, 0)[..., None], -1) - 1, -1)
-        error *= live[..., None] / max(1, live.sum())
+        states = np.concatenate([k[0] for k in kept[1:]] + [h])
+        goal = y.ravel()
+        live = goal >= 0
+        error = states @ output + bias
+        error -= error.max(1, keepdims=True)
+        np.exp(error, out=error)
+        error *= (live / max(1, live.sum()) / error.sum(1)).astype(error.dtype)[:, None]
+        error[live, goal[live]] -= 1 / max(1, live.sum())
         grads = [np.zeros_like(w) for w in self.weights]
-        grads[2][:] = np.einsum("tbh,tbc->hc", states, error, optimize=True)
-        grads[3][:] = error.sum((0, 1))
+        grads[2][:] = states.T @ error
+        grads[3][:] = error.sum(0)
+        back = (error @ output.T).reshape(len(x), *h.shape)
+        inner = np.empty((*x.shape, 3 * HIDDEN), error.dtype)  # the error at the gates and the new state
         after = np.zeros_like(h)
         for t in range(len(x) - 1, -1, -1):
             was, keep, reset, new, u = kept[t]
-            d = error[t] @ output.T + after
+            d = back[t] + after
             d_new = d * (1 - keep) * (1 - new * new)
-            d_gates = np.concatenate([d * (was - new) * keep * (1 - keep), d_new * u * reset * (1 - reset)], 1)
-            np.add.at(grads[0], x[t], np.concatenate([d_gates, d_new], 1))
-            d_u = np.concatenate([d_gates, d_new * reset], 1)
+            d_keep = d * (was - new) * keep * (1 - keep)
+            d_reset = d_new * u * reset * (1 - reset)
+            inner[t] = np.concatenate([d_keep, d_reset, d_new], 1)
+            d_u = np.concatenate([d_keep, d_reset, d_new * reset], 1)
             grads[1] += was.T @ d_u
             after = d * keep + d_u @ recurrence.T
+        order = np.argsort(x.ravel().astype(np.uint8), kind="stable")
+        seen, first = np.unique(x.ravel()[order], return_index=True)
+        grads[0][seen] = np.add.reduceat(inner.reshape(x.size, -1)[order], first)
         return np.concatenate([g.ravel() for g in grads]), h
 
-    def train(self, documents: list[np.ndarray], rate: float) -> None:
-        """One pass over the documents (arrays of classes) with Adam."""
+    def train(self, documents: Iterable[np.ndarray], rate: float) -> int:
+        """One pass over every word of the documents (arrays of classes) with Adam; returns the number
+        of words. As soon as a document ends, the next one takes its lane. When lanes stay empty at
+        the end, steps shrink with the number of words they are based on."""
         mean, square, steps = np.zeros_like(self.flat), np.zeros_like(self.flat), 0
-        for first in range(0, len(documents), LANES):
-            lanes = documents[first:first + LANES]
-            y = np.full((max(map(len, lanes)), len(lanes)), -1, np.int64)
-            for k, d in enumerate(lanes):
-                y[:len(d), k] = d
-            x = np.vstack([np.zeros((1, len(lanes)), np.int64), np.maximum(y[:-1], 0)])
-            h = np.zeros((len(lanes), HIDDEN), np.float32)
-            for t in range(0, len(y), WINDOW):
-                g, h = self.gradient(x[t:t + WINDOW], y[t:t + WINDOW], h)
-                steps += 1
-                mean += 0.1 * (g - mean)
-                square += 0.01 * (g * g - square)
-                self.flat -= rate * (mean / (1 - 0.9 ** steps)) / (np.sqrt(square / (1 - 0.99 ** steps)) + 1e-6)
+        words = most = 0
+        waiting = iter(documents)
+        lanes: list[tuple[np.ndarray, int]] = []
+        h, before = np.zeros((0, HIDDEN), np.float32), np.zeros(0, np.int64)
+        while True:
+            fresh = [(d, 0) for d in islice(waiting, LANES - len(lanes))]
+            lanes += fresh
+            if not lanes:
+                return words
+            h = np.vstack([h, np.zeros((len(fresh), HIDDEN), np.float32)])
+            before = np.append(before, np.zeros(len(fresh), np.int64))
+            y = np.full((len(lanes), WINDOW), -1, np.int64)
+            for k, (d, start) in enumerate(lanes):
+                part = d[start:start + WINDOW]
+                y[k, :len(part)] = part
+            live = int((y >= 0).sum())
+            words, most, steps = words + live, max(most, live), steps + 1
+            g, h = self.gradient(np.column_stack([before, np.maximum(y[:, :-1], 0)]).T, y.T, h)
+            mean += 0.1 * (g - mean)
+            square += 0.01 * (g * g - square)
+            self.flat -= rate * live / most * (mean / (1 - 0.9 ** steps)) / (np.sqrt(square / (1 - 0.99 ** steps)) + 1e-6)
+            on = [k for k, (d, start) in enumerate(lanes) if start + WINDOW < len(d)]
+            lanes = [(lanes[k][0], lanes[k][1] + WINDOW) for k in on]
+            h, before = h[on], y[on, -1]
 
     def score(self, documents: list[np.ndarray]) -> np.ndarray:
         """The log10 probability of each document's classes. Documents advance together, longest
@@ -219,34 +242,28 @@ class Network:
         return total / np.log(10)
 
 
-def _stretch(words: list[bytes], key: int) -> list[bytes]:
-    start = key % max(1, len(words) - STRETCH + 1)
-    return words[start:start + STRETCH]
+def _stretch(classes: np.ndarray, start: int) -> np.ndarray:
+    start %= max(1, len(classes) - STRETCH + 1)
+    return classes[start:start + STRETCH]
 
 
-def train_network(docs: DataFrame, known: Vocabulary) -> Network:
-    """Trained on ``docs`` (``doc_id, text``) as the module describes."""
-    first = sample_texts(docs, START_DOCUMENTS, 20_000)
-    started_on = [tokens(r["text"]) for r in first]
-    classes = lambda words: known.look_up(words)[1].astype(np.int64)
+def train_network(docs: DataFrame) -> Network:
+    """Trained on ``docs`` (``doc_id, classes``, a byte for each word) as the module describes."""
+    reach = START_PASSES * STRETCH  # no pass of the start looks further into a document
+    first = sample_texts(docs.select("doc_id", F.substring("classes", 1, reach).alias("text")), START_DOCUMENTS, reach)
+    started_on = [np.frombuffer(r["text"], np.uint8) for r in first]
     network = Network()
     for k in range(START_PASSES):
-        network.train([classes(_stretch(words, k * STRETCH)) for words in started_on], 0.02 * 0.8 ** k)
+        network.train([_stretch(classes, k * STRETCH) for classes in started_on], 0.02 * 0.8 ** k)
     started = network.flat.copy()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, n = Network(started), 0
-        for batch in batches:
-            for start in range(0, batch.num_rows, 8 * LANES):
-                part = batch.slice(start, 8 * LANES)
-                lent = [classes(_stretch(tokens(text.as_py()), key))
-                        for key, text in zip(part.column(0).to_pylist(), part.column(1))]
-                own.train(lent, 0.001)
-                n += len(lent)
+        own = Network(started)
+        n = own.train((np.frombuffer(c.as_py(), np.uint8) for batch in batches for c in batch.column(0)), 0.001)
         if n:
-            yield pa.RecordBatch.from_arrays([pa.array([own.flat * n], pa.list_(pa.float64())), pa.array([n], pa.int64())], ["flat", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array([own.flat.astype(float) * n], pa.list_(pa.float64())), pa.array([n], pa.int64())], ["flat", "n"])
 
-    trained = map_batches(docs.select(F.abs(F.hash("doc_id").cast("bigint")).alias("key"), "text"), run, "flat array<double>, n bigint")
+    trained = map_batches(docs.select("classes"), run, "flat array<double>, n bigint")
     means = trained.select("n", F.posexplode("flat").alias("i", "w")).groupBy("i").agg((F.sum("w") / F.sum("n")).alias("w")).toPandas()
     return Network(means.sort_values("i").w.to_numpy()) if len(means) else network
 
@@ -265,10 +282,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
     counts = checkpointed(count_words(training))
     n, v = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     known = vocabulary(counts)
-    network = train_network(training, known).flat
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, weight = Network(network), np.log10(known.weight)
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weight = np.log10(known.weight)
         for batch in batches:
             for start in range(0, batch.num_rows, 4096):
                 part = batch.slice(start, 4096)
@@ -279,18 +295,32 @@ def score_documents(docs: DataFrame) -> DataFrame:
                     by_count = np.log10(count[held] + 1.0)
                     shared = c > OWN_CLASS
                     rows.append((len(c), int(held.sum()), by_count.sum(), by_count[shared[held]].sum() - weight[c[shared]].sum()))
-                    classes.append(c)
+                    classes.append(c.astype(np.uint8).tobytes())
                     rare.append(h[~held])
-                size, n_held, base, within = zip(*rows)
+                size, n_held, base, within = zip(*rows)  # within: the share of a word in its class
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(1), part.column(3), pa.array(size, pa.int64()), pa.array(n_held, pa.int64()),
-                     pa.array(base, pa.float64()), pa.array(own.score(classes) + np.array(within)), pa.array(rare, pa.list_(pa.int64()))],
-                    ["row", "doc_id", "held_out", "n_tokens", "n_held", "base", "model", "rare"])
+                     pa.array(base, pa.float64()), pa.array(within, pa.float64()), pa.array(classes, pa.binary()), pa.array(rare, pa.list_(pa.int64()))],
+                    ["row", "doc_id", "held_out", "n_tokens", "n_held", "base", "within", "classes", "rare"])
+
+    found = checkpointed(map_batches(
+        docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint"), "text", "held_out"), look_up,
+        "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_held bigint, base double, within double, classes binary, rare array<bigint>"))
+    network = train_network(found.filter(~F.col("held_out")).select("doc_id", "classes")).flat
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = Network(network)
+        for batch in batches:
+            for start in range(0, batch.num_rows, 4096):
+                part = batch.slice(start, 4096)
+                model = own.score([np.frombuffer(c.as_py(), np.uint8) for c in part.column("classes")])
+                yield pa.RecordBatch.from_arrays([*[part.column(c) for c in kept], pa.array(model + part.column("within").to_numpy())], [*kept, "model"])
 
+    kept = ["row", "doc_id", "held_out", "n_tokens", "n_held", "base"]
     scored = checkpointed(map_batches(
-        docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint"), "text", "held_out"), run,
-        "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_held bigint, base double, model double, rare array<bigint>"))
-    rare = (scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
+        found.select(*kept, "within", "classes"), run,
+        "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_held bigint, base double, model double"))
+    rare = (found.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
             .join(counts.select("word", "n"), "word")
             .groupBy("row").agg(F.sum("times").alias("n_rare"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("by_count")))
     zero = F.lit(0)

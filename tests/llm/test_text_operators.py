@@ -191,6 +191,21 @@ def test_recurrent_model_beats_counts_on_held_out_texts(spark):
     assert {r.n_tokens for r in got if r.doc_id >= 400} == {1}
 
 
+def test_recurrent_model_learns_from_long_texts_alone(spark):
+    # The same two made-up languages with very long words: every text has over 20,000 characters.
+    rng = np.random.default_rng(3)
+    vocabularies = [[f"{a}{b}" * 60 + end for a in "bdfgk" for b in "aeiou"] for end in ("th", "ux")]
+    rows = [(i, " ".join(rng.choice(vocabularies[i % 2], 180))) for i in range(200)]
+    got = recurrent_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    held = [r for r in got if r.held_out]
+    assert held and sum(r.score for r in held) > 0.95 * sum(r.base_score for r in held)
+
+
+def test_training_takes_every_word():
+    lengths = [1, 31, 32, 33, 700, *[5] * 300, 2000]
+    assert recurrent_model.Network().train([np.ones(n, np.uint8) for n in lengths], 0.001) == sum(lengths)
+
+
 def test_gradient_matches_differences():
     network = recurrent_model.Network()
     rng = np.random.default_rng(5)
