@@ -34,6 +34,35 @@ def running_sums(numbers: Column) -> Column:
                            lambda b: total(F.slice(numbers, F.shiftleft(b, block) + 1, F.lit(1 << block)))), sums)
 
 
+def running_maxima(numbers: Column) -> Column:
+    """The greatest number so far at each place of an array, by blocks like ``running_sums``."""
+    block = 8
+    def maxima(blocks: Column) -> Column:
+        at = lambda i: F.shiftright(i, block)
+        return F.transform(numbers, lambda x, i: F.greatest(F.array_max(F.slice(blocks, F.lit(1), at(i))), F.array_max(
+            F.slice(numbers, F.shiftleft(at(i), block) + 1, i.bitwiseAND(F.lit((1 << block) - 1)) + 1))))
+    return let(F.transform(F.sequence(F.lit(0), F.shiftright(F.size(numbers), block)),
+                           lambda b: F.array_max(F.slice(numbers, F.shiftleft(b, block) + 1, F.lit(1 << block)))), maxima)
+
+
+CUT = 12
+
+
+def text_blocks(text: Column) -> Column:
+    """The text in blocks of ``2 ** CUT`` code points, for ``cut``."""
+    return F.transform(F.sequence(F.lit(0), F.shiftright(F.length(text), CUT)),
+                       lambda b: F.substr(text, F.shiftleft(b, CUT) + 1, F.lit(1 << CUT)))
+
+
+def cut(blocks: Column, start: Column, end: Column) -> Column:
+    """The code points from ``start`` to ``end`` (left out) of a text given as ``text_blocks``. Finding
+    a place in a long text means reading all before it; here that is one block at most."""
+    def part(b: Column) -> Column:
+        first = F.greatest(start - F.shiftleft(b, CUT), F.lit(0))
+        return F.substr(F.get(blocks, b), (first + 1).cast("int"), (F.least(end - F.shiftleft(b, CUT), F.lit(1 << CUT)) - first).cast("int"))
+    return F.array_join(F.transform(F.sequence(F.shiftright(start, CUT).cast("int"), F.shiftright(end, CUT).cast("int")), part), "")
+
+
 def first_rows(ordered: DataFrame, n: int) -> DataFrame:
     """The first ``n`` rows of a sorted table, chosen on the executors. Collecting a plain ``limit``
     would send ``n`` rows of every partition to the driver."""

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fundlens.llm.columns import let, running_sums
+from fundlens.llm.columns import cut, let, running_maxima, running_sums, text_blocks
 
 KINDS = ["email", "ip", "card", "phone", "iban"]
 THRESHOLD = 0.6
@@ -130,14 +130,22 @@ def spans_text(spans: Column) -> Column:
 
 def masked(text: Column) -> Column:
     """The text with every such span replaced by its kind in angle brackets, for example
-    ``<EMAIL>``; a null text stays null. Where kinds overlap the longer forms (accounts, cards)
-    are masked first."""
-    def replaced(r: Recogniser) -> Callable[[Column], Column]:
-        def joined(pieces: Column, found: Column) -> Column:
-            return let(_judged(r, pieces, found), lambda judged: F.array_join(F.transform(
-                pieces, lambda p, i: F.concat(p, F.coalesce(F.when(
-                    F.get(judged, i)["score"] >= THRESHOLD, f"<{r.kind.upper()}>").otherwise(F.get(found, i)), F.lit("")))), ""))
-        return lambda t: F.when(r.worth_a_look(t), _pieces_and_found(r, t, joined)).otherwise(t)
-    for recogniser in reversed(RECOGNISERS):
-        text = let(text, replaced(recogniser))
-    return text
+    ``<EMAIL>``; a null text stays null. Spans that overlap are masked as one, named after the
+    longest of those confirmed, or of all if none is."""
+    def replaced(spans: Column, ends: Column, blocks: Column) -> Column:
+        # ``heads``: the places of the spans that overlap none before them, and the number of spans.
+        heads = F.concat(F.filter(F.sequence(F.lit(0), F.size(spans) - 1), lambda i: (i == 0) | (
+            F.get(spans, i)["start"] >= F.get(ends, i - 1))), F.array(F.size(spans)))
+        def name(first: Column, after: Column) -> Column:
+            best = F.array_max(F.transform(F.slice(spans, first + 1, after - first), lambda s: F.struct(
+                s["confirmed"], s["end"] - s["start"], s["kind_rank"].alias("kind_rank"))))
+            return F.concat(F.lit("<"), F.upper(F.get(F.lit(KINDS), best["kind_rank"])), F.lit(">"))
+        def part(heads: Column) -> Column:
+            return F.transform(heads, lambda head, k: F.concat(
+                cut(blocks, F.when(head == 0, 0).otherwise(F.get(ends, head - 1)),
+                    F.coalesce(F.get(spans, head)["start"], F.length(text))),
+                F.when(head < F.size(spans), name(head, F.get(heads, k + 1))).otherwise("")))
+        return F.array_join(let(heads, part), "")
+    return let(personal_spans(text), lambda spans: F.when(F.size(spans) == 0, text).otherwise(
+        let(running_maxima(F.transform(spans, lambda s: s["end"])), lambda ends: let(
+            text_blocks(text), lambda blocks: replaced(spans, ends, blocks)))))

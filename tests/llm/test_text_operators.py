@@ -150,6 +150,13 @@ def test_personal_data(spark):
     assert got[4].masked == "<EMAIL> " * 5000 and not re.search("4111|@", got[0].masked.replace("4111111111111112", ""))
 
 
+def test_overlapping_personal_data_is_masked_whole(spark):
+    # Numbers are made up or published examples.
+    texts = ["phone or card: 4111 1111 1111 1111 é", "é" * 5000 + " a@b.cd " + "é" * 9000 + " a@b.cd", "1.2.3.4@b.cd 1.2.3.4"]
+    got = spark.createDataFrame([(t,) for t in texts], "text string").select(personal_data.masked(F.col("text"))).collect()
+    assert [r[0] for r in got] == ["phone or card: <CARD> é", "é" * 5000 + " <EMAIL> " + "é" * 9000 + " <EMAIL>", "<EMAIL> <IP>"]
+
+
 def test_quality_counts_and_verdicts(spark, docs):
     words = ["the", "of", "and", *[f"{a}{b}{c}" for a in ("riv", "sto", "lig") for b in "aeiou" for c in ("ne", "ht", "den", "per")]]
     rng = np.random.default_rng(1)
