@@ -84,10 +84,13 @@ RECOGNISERS = [
 ]
 
 
-def _judged(r: Recogniser, pieces: Column, found: Column) -> Column:
-    """``confirmed`` and ``score`` of each found span; ``pieces`` is the text around them."""
+def _judged(r: Recogniser, blocks: Column, found: Column, ends: Column) -> Column:
+    """``confirmed`` and ``score`` of each found span. What is close by is read from the text itself
+    (``blocks``), so that one word can speak for a whole list of numbers."""
     def judge(m: Column, i: Column) -> Column:
-        near = F.concat_ws("\n", F.right(F.get(pieces, i), F.lit(NEARBY)), F.left(F.get(pieces, i + 1), F.lit(NEARBY // 2)))
+        end = F.get(ends, i)
+        start = end - F.length(m)
+        near = F.concat_ws("\n", cut(blocks, F.greatest(start - NEARBY, F.lit(0)), start), cut(blocks, end, end + NEARBY // 2))
         return let(r.confirmed(m), lambda sure: F.struct(
             sure.alias("confirmed"),
             F.when(sure, CONFIRMED).when(~r.plausible(m), 0.0)
@@ -95,21 +98,17 @@ def _judged(r: Recogniser, pieces: Column, found: Column) -> Column:
     return F.transform(found, judge)
 
 
-def _pieces_and_found(r: Recogniser, text: Column, body: Callable[[Column, Column], Column]) -> Column:
-    return let(F.split(text, r.pattern, -1), lambda pieces: let(
-        F.regexp_extract_all(text, F.lit(r.pattern), F.lit(0)), lambda found: body(pieces, found)))
-
-
-def _spans_of(r: Recogniser, text: Column) -> Column:
+def _spans_of(r: Recogniser, text: Column, blocks: Column) -> Column:
     def located(pieces: Column, found: Column) -> Column:
         lengths = F.transform(found, lambda m, i: F.length(F.get(pieces, i)) + F.length(m))
-        return let(let(lengths, running_sums), lambda ends: let(_judged(r, pieces, found), lambda judged: F.transform(
+        return let(let(lengths, running_sums), lambda ends: let(_judged(r, blocks, found, ends), lambda judged: F.transform(
             found, lambda m, i: F.struct(
                 (F.get(ends, i) - F.length(m)).alias("start"), F.lit(KINDS.index(r.kind)).alias("kind_rank"),
                 F.get(ends, i).alias("end"), F.get(judged, i)["confirmed"].alias("confirmed"),
                 F.get(judged, i)["score"].alias("score")))))
     none = F.array().cast("array<struct<start:bigint,kind_rank:int,end:bigint,confirmed:boolean,score:double>>")
-    return F.when(r.worth_a_look(text), _pieces_and_found(r, text, located)).otherwise(none)
+    return F.when(r.worth_a_look(text), let(F.split(text, r.pattern, -1), lambda pieces: let(
+        F.regexp_extract_all(text, F.lit(r.pattern), F.lit(0)), lambda found: located(pieces, found)))).otherwise(none)
 
 
 def personal_spans(text: Column) -> Column:
@@ -118,7 +117,7 @@ def personal_spans(text: Column) -> Column:
     ``confirmed`` and ``score``. Null and empty texts have none. Spans of different kinds may
     overlap."""
     given = F.coalesce(text, F.lit(""))
-    found = F.concat(*[_spans_of(r, given) for r in RECOGNISERS])
+    found = let(text_blocks(given), lambda blocks: F.concat(*[_spans_of(r, given, blocks) for r in RECOGNISERS]))
     return F.array_sort(F.filter(found, lambda s: s["score"] >= THRESHOLD))
 
 

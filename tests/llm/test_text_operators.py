@@ -144,12 +144,21 @@ def test_personal_data(spark):
     found = [(personal_data.KINDS[s.kind_rank], text[s.start:s.end]) for s in got[0].spans]
     assert found == [("email", "a.b@mail.example.com"), ("email", "_c@d.ef"), ("ip", "1.2.3.4"), ("ip", "5.6.7.8"),
                      ("card", "4111 1111 1111 1111"), ("phone", "+1 (017) 555-7713"), ("phone", "017 555-7713"),
-                     ("iban", "DE89 3704 0044 0532 0130 00")]
+                     ("phone", "017 555-7713"), ("iban", "DE89 3704 0044 0532 0130 00")]
     assert got[1].spans == [] and got[1].masked is None and got[2].masked == "" and got[3].spans == []
     assert len(got[4].spans) == 5000 and got[4].spans[-1].start == 6 * 4999
     assert got[4].masked == "<EMAIL> " * 5000 and not re.search("4111|@", got[0].masked.replace("4111111111111112", ""))
 
 
+def test_one_word_speaks_for_a_list_of_numbers(spark):
+    # Numbers are made up.
+    text = "é" * 4090 + " Tel. 030 1234 5678, 030 1234 5679; 12 34 " + "or " * 20 + "030 1234 5670"
+    got = spark.createDataFrame([(text,)], "text string").select(
+        personal_data.personal_spans(F.col("text")).alias("spans"), personal_data.masked(F.col("text")).alias("masked")).first()
+    assert [text[s.start:s.end] for s in got.spans] == ["030 1234 5678", "030 1234 5679"]
+    assert got.masked == "é" * 4090 + " Tel. <PHONE>, <PHONE>; 12 34 " + "or " * 20 + "030 1234 5670"
+
+
 def test_overlapping_personal_data_is_masked_whole(spark):
     # Numbers are made up or published examples.
     texts = ["phone or card: 4111 1111 1111 1111 é", "é" * 5000 + " a@b.cd " + "é" * 9000 + " a@b.cd", "1.2.3.4@b.cd 1.2.3.4"]
