@@ -3,8 +3,8 @@ from its language's.
 
 Two histograms describe a document: how its characters fall into classes (small and capital
 letters, digits, marks, symbols ...) and how its words fall on the language's common words.
-Both are compared with those of every language in the collection by Jensen-Shannon distance
-(0 to 1); the nearest language counts, so a wrong language label does no harm. A short document
+Both are compared with those of the document's own language and of the ``SENT`` largest ones by
+Jensen-Shannon distance (0 to 1); the nearest counts, so a wrong language label does no harm. A short document
 strays by chance, so the allowed distance grows as the text gets shorter, and below
 ``LEAST_WORDS`` only the plain counts decide.
 """
@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,7 +29,12 @@ CLASS_LIMIT, CLASS_SLACK = 0.2, 0.8
 WORD_LIMIT, WORD_SLACK = 0.2, 1.6
 """A document of n words may be ``limit + slack / sqrt(n)`` away from the nearest language."""
 COMMON = 0.002  # share of a language's words from which a word is common: at most 500 of them
-LANGUAGE = 0.005  # share of all words from which a language has a reference: at most 200 of them
+LANGUAGE, LANGUAGE_SHARE = 5000, 0.005
+"""A language has a reference from so many words, when a common word is expected ten times; in a small
+collection, from this share of all words."""
+SENT = 200
+"""The references of so many languages go to every task; the others are joined to their documents."""
+BROADCAST_LANGUAGES = 100_000
 FLUSH = 300_000
 
 SYMBOLS = b"#*$%&|<>"
@@ -84,9 +89,20 @@ class Reference:
     words: np.ndarray
 
 
-def language_references(docs: DataFrame) -> dict[str, Reference]:
-    """References from every text of every document, by ``lang``. Only languages and words over
-    a fixed share of the total come to the driver, so their number is bounded."""
+def reference(total: int, counted: list[dict]) -> Reference:
+    """From a language's number of words and the counts (``key, n``) of its classes and common words."""
+    own = {bytes(r["key"]): r["n"] for r in counted}
+    classes = np.array([own.get(b" %d" % k, 0) for k in range(FOLLOWING)], float)
+    common = sorted(k for k in own if not k.startswith(b" "))
+    shares = np.array([own[w] / total for w in common])
+    return Reference(classes / max(classes.sum(), 1), {w: i for i, w in enumerate(common)},
+                     np.append(shares, max(0.0, 1 - shares.sum())))
+
+
+def language_references(docs: DataFrame) -> tuple[dict[str, Reference], DataFrame | None]:
+    """References from every text of every document: those of the ``SENT`` languages with the most
+    words by ``lang``, and what those of all others are made from as a table ``lang, total, counted``,
+    if there are any."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: Counter = Counter()
 
@@ -112,18 +128,18 @@ def language_references(docs: DataFrame) -> dict[str, Reference]:
     counts = (map_batches(texts, run, "lang string, key binary, n bigint")
               .groupBy("lang", "key").agg(F.sum("n").alias("n")))
     counts = checkpointed(counts.filter("n > 1 or substr(key, 1, 1) = X'20'"))
-    totals = {r["lang"]: r["n"] for r in counts.filter(F.col("key") == F.lit(b" words"))
-              .withColumn("_all", F.sum("n").over(Window.partitionBy(F.lit(0)))).filter(F.col("n") >= LANGUAGE * F.col("_all")).collect()}
-    references = {}
-    for lang, total in totals.items():
-        own = {bytes(r["key"]): r["n"] for r in counts.filter(
-            (F.col("lang") == lang) & ((F.col("n") >= COMMON * total) | F.expr("substr(key, 1, 1) = X'20'"))).collect()}
-        classes = np.array([own.get(b" %d" % k, 0) for k in range(FOLLOWING)], float)
-        common = sorted(k for k in own if not k.startswith(b" "))
-        shares = np.array([own[w] / total for w in common])
-        references[lang] = Reference(classes / max(classes.sum(), 1), {w: i for i, w in enumerate(common)},
-                                     np.append(shares, max(0.0, 1 - shares.sum())))
-    return references
+    every = counts.filter(F.col("key") == F.lit(b" words")).select("lang", F.col("n").alias("total"))
+    words = every.agg(F.sum("total")).first()[0] or 0
+    totals = checkpointed(every.filter(F.col("total") >= min(LANGUAGE, LANGUAGE_SHARE * words)))
+    n_languages = totals.count()
+    made = checkpointed(
+        counts.join(F.broadcast(totals) if n_languages <= BROADCAST_LANGUAGES else totals, "lang")
+        .filter((F.col("n") >= COMMON * F.col("total")) | F.expr("substr(key, 1, 1) = X'20'"))
+        .groupBy("lang", "total").agg(F.collect_list(F.struct("key", "n")).alias("counted")))
+    largest = [r["lang"] for r in totals.orderBy(F.col("total").desc(), "lang").limit(SENT).collect()]
+    sent = made.filter(F.col("lang").isin(largest)).collect()
+    return ({r["lang"]: reference(r["total"], r["counted"]) for r in sent},
+            made.filter(~F.col("lang").isin(largest)) if n_languages > SENT else None)
 
 
 def divergence(data: bytes, words: list[bytes], references: dict[str, Reference]) -> tuple[float, float]:
@@ -147,35 +163,47 @@ def judge_documents(docs: DataFrame, columns: Sequence[str] | None = None) -> Da
 
     ``base_failed``: fewer than ``LEAST_WORDS`` words, or over half of them in repeated windows.
     ``kept``: not failed, and near enough to some language. The distances are null where they
-    aren't taken: failed documents, and documents in a language too rare to have a reference,
+    aren't taken: failed documents, and documents in a language with too few words for a reference,
     which divergence must not reject. A null text has no words. Columns of ``docs`` named like a
     measure are replaced.
     """
-    references = language_references(docs)
+    references, others = language_references(docs)
     measured = [m.split()[0] for m in MEASURES.split(", ")]
     names = [c for c in columns or docs.columns if c not in measured]
 
-    def verdict(lang: str | None, text: str) -> tuple:
+    def verdict(lang: str | None, text: str, own: dict[str, Reference]) -> tuple:
         data = text.encode("utf-8", "replace")
         words = data.split()
         counts = plain_counts(text, data, words)
         n, repeated = counts[0], counts[-1]
         if n < LEAST_WORDS or repeated > MOST_REPEATED * n:
             return *counts, True, False, None, None
-        if not references or (lang is not None and lang not in references):
+        if not references or (lang is not None and lang not in references and lang not in own):
             return *counts, False, True, None, None
-        by_class, by_words = divergence(data, words, references)
+        by_class, by_words = divergence(data, words, references | own)
         near = by_class <= CLASS_LIMIT + CLASS_SLACK / n ** 0.5 and by_words <= WORD_LIMIT + WORD_SLACK / n ** 0.5
         return *counts, False, near, by_class, by_words
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own: dict[str, Reference] = {}  # that of the last joined language: rows come sorted by it
         for batch in batches:
-            found = [verdict(lang, text.as_py() or "") for lang, text in zip(
-                batch.column("_lang").to_pylist(), batch.column("_text"))]
+            found = []
+            for lang, text, total, counted in zip(*[batch.column(c) for c in ("_lang", "_text", "_total", "_counted")]):
+                lang = lang.as_py()
+                if lang not in own:
+                    own = {lang: reference(total.as_py(), counted.as_py())} if total.is_valid else {}
+                found.append(verdict(lang, text.as_py() or "", own))
             types = [pa.int64()] * 5 + [pa.bool_()] * 2 + [pa.float64()] * 2
             yield pa.RecordBatch.from_arrays(
                 [batch.column(c) for c in names] + [pa.array(v, t) for v, t in zip(zip(*found), types)] if found
                 else [batch.column(c) for c in names] + [pa.array([], t) for t in types], [*names, *measured])
 
     schema = StructType([*docs.select(*names).schema, *StructType.fromDDL(MEASURES)])
-    return map_batches(docs.select(*names, F.col("lang").alias("_lang"), F.col("text").alias("_text")), run, schema)
+    texts = docs.select(*names, F.col("lang").alias("_lang"), F.col("text").alias("_text"))
+    none = [F.lit(None).cast("bigint").alias("_total"), F.lit(None).cast("array<struct<key:binary,n:bigint>>").alias("_counted")]
+    if others is None:
+        return map_batches(texts.select("*", *none), run, schema)
+    known = F.col("_lang").isNull() | F.col("_lang").isin(list(references))
+    joined = texts.filter(~known).join(others.toDF("_other", "_total", "_counted"), F.col("_lang") == F.col("_other"), "left").drop("_other")
+    return map_batches(texts.filter(known).select("*", *none), run, schema).unionByName(
+        map_batches(joined.sortWithinPartitions("_lang"), run, schema))

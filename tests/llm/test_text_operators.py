@@ -179,6 +179,20 @@ def test_quality_counts_and_verdicts(spark, docs):
     assert quality.plain_counts("a \n\na \na\na ", b"a \n\na \na\na ", [b"a"] * 4)[3] == 2
 
 
+@pytest.mark.parametrize("sent", [200, 1])
+def test_a_language_with_a_small_share_has_a_reference(spark, monkeypatch, sent):
+    # Made-up languages: the second has 6,000 of 2 million words, and one text of symbols.
+    monkeypatch.setattr(quality, "SENT", sent)
+    rng = np.random.default_rng(1)
+    large, small = ([f"{a}{b}{end}" for a in "bdfgk" for b in "aeiou"] for end in ("th", "ux"))
+    rows = [(i, " ".join(rng.choice(large, 20_000)), "aa") for i in range(100)]
+    rows += [(100 + i, " ".join(rng.choice(small, 300)), "bb") for i in range(20)]
+    rows += [(200, " ".join(f"#{k}$%" for k in rng.integers(0, 9999, 300)), "bb"), (201, " ".join(rng.choice(small, 60)), "cc")]
+    got = {r.doc_id: r for r in quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert len(got) == 122 and not got[200].kept and not got[200].base_failed
+    assert all(got[i].kept and got[i].word_distance < 0.29 for i in range(100, 120)) and got[201].word_distance is None
+
+
 def test_shards_are_even_and_whole(docs):
     for dimensions, bits in ((2, 3), (3, 3)):
         cells = np.array(np.unravel_index(np.argsort(hilbert.hilbert_order(dimensions, bits)), (1 << bits,) * dimensions))
