@@ -10,7 +10,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm import chat, hilbert, jaccard_join, mixing, personal_data, quality, recurrent_model, sentencepieces, token_files
+from fundlens.llm import (
+    ball_codes,
+    chat,
+    hilbert,
+    jaccard_join,
+    mixing,
+    neighbours,
+    personal_data,
+    quality,
+    recurrent_model,
+    sentencepieces,
+    token_files,
+    whitening,
+)
 from fundlens.llm.ordered import running_totals
 from fundlens.session import checkpointed, output_path
 from fundlens.sources.tables import read_table
@@ -89,3 +102,27 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of each document by word counts and by the recurrent model."""
     return recurrent_model.score_documents(read_table(spark, data_dir, DOCUMENTS))
+
+
+EMBEDDINGS = "embeddings"
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the 32 directions in which the collection varies most."""
+    return whitening.whiten(read_table(spark, data_dir, EMBEDDINGS))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return neighbours.nearest_vectors(read_table(spark, data_dir, EMBEDDINGS), F.col("vec_id") % 20 == 0)
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The code of every embedding, its squared error and that of all embeddings with its label."""
+    coded, books = ball_codes.fit_codes(read_table(spark, data_dir, EMBEDDINGS))
+    coded = checkpointed(coded)
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    # There are few labels, but a broadcast is left to Spark, which knows their number by then.
+    return (coded.join(by_label.withColumnRenamed("label", "_label"), F.col("label").eqNullSafe(F.col("_label")))
+            .select("vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
