@@ -18,12 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.llm.vectors import matrix, usable_vectors
+from fundlens.llm.vectors import LARGEST_WHOLE, matrix, usable_vectors, whole_numbers
 from fundlens.session import checkpointed, map_batches
 
 SCALE = 256
-BELOW = 2.0 ** 16
-"""Vectors with a component of this size or more are left out, like those with infinite ones."""
 SOURCE = "vec_id bigint, label int, vector array<bigint>, codes binary"
 
 
@@ -105,11 +103,11 @@ def fit_codes(embeddings: DataFrame, parts: int = 16, entries: int = 64, rounds:
     than ``entries`` give so many entries; no vectors, none. Which rows are left out is said in
     ``usable_vectors``. Repeated rows count each time. The length of the vectors must be a multiple
     of ``parts``; up to 256 entries fit a byte."""
-    rows, length = usable_vectors(embeddings.select("vec_id", "embedding", "label"), BELOW)
+    rows, length = usable_vectors(embeddings.select("vec_id", "embedding", "label"), LARGEST_WHOLE)
     if length % parts:
         raise ValueError(f"vectors of length {length} can't be cut into {parts} equal parts")
     numbers = rows.select(F.col("vec_id").cast("bigint"), F.col("label").cast("int"),
-                          F.transform("embedding", lambda c: F.floor(c.cast("double") * SCALE)).alias("vector"),
+                          whole_numbers(F.col("embedding"), SCALE).alias("vector"),
                           F.lit(None).cast("binary").alias("codes"))
     first = numbers.orderBy(F.col("vec_id").asc_nulls_last(), "vector").select("vector").limit(entries).collect()
     books = np.array([r["vector"] for r in first], np.int64).reshape(len(first), parts, length // parts).transpose(1, 0, 2)

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+LARGEST_WHOLE = 2.0 ** 16
+"""Where entries become whole numbers, vectors with one of this size or more are left out, like those
+with infinite ones: sums of squares must fit a bigint."""
+
 
 def usable_vectors(embeddings: DataFrame, below: float = float("inf")) -> tuple[DataFrame, int]:
     """The rows of ``embeddings`` whose ``embedding`` is a vector to reckon with, and its length.
@@ -24,3 +28,9 @@ def usable_vectors(embeddings: DataFrame, below: float = float("inf")) -> tuple[
 def matrix(vectors: pa.Array, length: int) -> np.ndarray:
     """Vectors of one length (a column of an Arrow batch) as the rows of a matrix."""
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), length)
+
+
+def whole_numbers(vector: Column, scale: int, offset: int = 0) -> Column:
+    """``floor(scale * c) + offset`` of each entry; null for one of ``LARGEST_WHOLE`` or more, since Spark may
+    compute this before it leaves such vectors out."""
+    return F.transform(vector, lambda c: F.floor(F.when(F.abs(c) < LARGEST_WHOLE, c.cast("double")) * scale) + offset)

@@ -20,12 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.llm.bidiagonal import singular_directions
-from fundlens.llm.vectors import matrix, usable_vectors
+from fundlens.llm.vectors import LARGEST_WHOLE, matrix, usable_vectors, whole_numbers
 from fundlens.session import map_batches
 
 SCALE, OFFSET = 64, 1_000_000
-BELOW = 2.0 ** 16
-"""Vectors with an entry of this size or more are left out, like those with infinite ones."""
 TRIANGLES = 64
 """The triangles of all tasks are reduced to so many before the last step on the driver."""
 LARGEST = 2 ** 63
@@ -55,8 +53,8 @@ def whiten(embeddings: DataFrame, components: int = 32) -> DataFrame:
     identity at most. Which rows are left out is said in ``usable_vectors``. Directions without any
     variance can't be whitened and are left out: all of them when all vectors are equal. Repeated
     rows count each time."""
-    rows, length = usable_vectors(embeddings.select("vec_id", "embedding"), BELOW)
-    numbers = rows.select("vec_id", F.transform("embedding", lambda c: F.floor(c.cast("double") * SCALE) + OFFSET).alias("x"))
+    rows, length = usable_vectors(embeddings.select("vec_id", "embedding"), LARGEST_WHOLE)
+    numbers = rows.select("vec_id", whole_numbers(F.col("embedding"), SCALE, OFFSET).alias("x"))
     sums = (numbers.select(F.posexplode("x").alias("i", "x")).groupBy("i")
             .agg(F.count("*").alias("n"), F.sum("x").alias("s")).orderBy("i").collect())
     n = sums[0]["n"] if sums else 0
