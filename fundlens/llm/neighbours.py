@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from fundlens.llm.columns import first_rows
 from fundlens.llm.vectors import matrix, usable_vectors
-from fundlens.session import checkpointed, map_batches
+from fundlens.session import checkpointed, map_batches, shuffle_parallelism
 
 TABLES, PROJECTIONS = 2, 4
 CELL = 1.0
@@ -143,7 +143,8 @@ def nearest_vectors(embeddings: DataFrame, is_query: Column, k: int = 20) -> Dat
     # A query may be among the copies itself, so one more than k of them are needed.
     kept = usable.withColumn("_copy", F.row_number().over(copies)).filter(F.col("_copy") <= k + 1)
     rows = checkpointed(kept.select("vec_id", "vector").distinct())
-    asking = usable.filter("asks").select("vec_id", "vector").distinct()
+    # Listing buckets is work, though the queries are few bytes: they are dealt to as many tasks as there may be.
+    asking = usable.filter("asks").select("vec_id", "vector").distinct().repartition(shuffle_parallelism(embeddings.sparkSession), "vec_id")
     size = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda acc, c: acc + c * c))
     count, longest = rows.agg(F.count("*"), F.max(size)).first()
     hashing = Hashing.random(length, longest or 1.0)

@@ -22,7 +22,7 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.llm.columns import first_rows, sample_texts
@@ -35,6 +35,7 @@ CLASSES = OWN_CLASS + 1 + ENDINGS + 1
 WINDOW = 32
 STRETCH = 64  # words of each sampled document in one pass of the start; every pass takes the next ones
 LANES = 256
+BLOCK = 512  # states whose classes are worked on at once, so that they stay in the processor's cache
 START_DOCUMENTS, START_PASSES = 2000, 12
 """Training starts on so many documents, those first by a hash of their id, so many times over."""
 SENT_COUNTS = 200_000
@@ -98,8 +99,24 @@ class Vocabulary:
         return h, classes.astype(np.int16), np.where(held, self.counts[at], -1)
 
 
+def most_frequent(counts: DataFrame, words: int) -> DataFrame:
+    """The first ``words`` rows of ``counts`` by falling count, then by hash. How many words have each
+    count says where the last of them lies, so hardly any others are sorted."""
+    from_top = Window.orderBy(F.col("n").desc())
+    last = (counts.groupBy("n").agg(F.count("*").alias("words"))
+            .withColumn("above", F.sum("words").over(from_top) - F.col("words"))
+            .filter(F.col("above") < words).orderBy("n").first())
+    if last is None:
+        return counts
+    # Hashes are spread evenly: of the words with the last count, this keeps a few more than are wanted.
+    share = 1.1 * (words - last["above"] + 1000) / last["words"]
+    highest = min(2 ** 63 - 1, int(share * 2 ** 64) - 2 ** 63)
+    near = counts.filter((F.col("n") > last["n"]) | ((F.col("n") == last["n"]) & (F.col("word") <= highest)))
+    return first_rows(near.orderBy(F.col("n").desc(), "word"), words)
+
+
 def vocabulary(counts: DataFrame) -> Vocabulary:
-    top = first_rows(counts.orderBy(F.col("n").desc(), "word"), SENT_COUNTS).toPandas()
+    top = most_frequent(counts, SENT_COUNTS).toPandas()
     end = int(_hash([END])[0])
     own = [end, *[w for w in top.word.head(OWN_CLASS + 1) if w != end][:OWN_CLASS]]
     rest = counts.filter(~F.col("word").isin(*own)).groupBy("ending").agg(
@@ -142,44 +159,60 @@ class Network:
         new = np.tanh(a[:, 2 * HIDDEN:] + reset * u[:, 2 * HIDDEN:])
         return keep * h + (1 - keep) * new, keep, reset, new, u[:, 2 * HIDDEN:]
 
-    def log_classes(self, h: np.ndarray) -> np.ndarray:
-        out = h @ self.weights[2] + self.weights[3]
-        out -= out.max(-1, keepdims=True)
-        return out - np.log(np.exp(out).sum(-1, keepdims=True))
+    def logits(self, states: np.ndarray) -> np.ndarray:
+        """For each state a number for every class, whose exponentials are in proportion to the classes'
+        probabilities."""
+        _, _, output, bias = self.weights
+        logits = states @ output
+        logits += bias
+        # States lie between -1 and 1, so no logit exceeds this bound; usual weights stay far below it.
+        if np.abs(output).sum(0).max() + np.abs(bias).max() > 60:
+            logits -= logits.max(1, keepdims=True)
+        return logits
 
     def gradient(self, x: np.ndarray, y: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For one window (time by lanes) from state ``h``: the gradient, and the last state.
         ``y`` is -1 where a lane has ended."""
-        _, recurrence, output, bias = self.weights
+        _, recurrence, output, _ = self.weights
         kept = []
         for before in x:
             nxt, *parts = self.step(before, h)
             kept.append((h, *parts))
             h = nxt
-        states = np.concatenate([k[0] for k in kept[1:]] + [h])
+        starts = np.concatenate([k[0] for k in kept])
+        states = np.concatenate([starts[len(h):], h])
         goal = y.ravel()
         live = goal >= 0
-        error = states @ output + bias
-        error -= error.max(1, keepdims=True)
-        np.exp(error, out=error)
-        error *= (live / max(1, live.sum()) / error.sum(1)).astype(error.dtype)[:, None]
-        error[live, goal[live]] -= 1 / max(1, live.sum())
         grads = [np.zeros_like(w) for w in self.weights]
-        grads[2][:] = states.T @ error
-        grads[3][:] = error.sum(0)
-        back = (error @ output.T).reshape(len(x), *h.shape)
-        inner = np.empty((*x.shape, 3 * HIDDEN), error.dtype)  # the error at the gates and the new state
+        back = np.empty_like(states)
+        for start in range(0, len(goal), BLOCK):
+            part = slice(start, start + BLOCK)
+            # The error is the probabilities less 1 at the goal, over the number of words. It is kept times
+            # the sum of the exponentials, and the small arrays beside it are divided by that.
+            error = self.logits(states[part])
+            np.exp(error, out=error)
+            total = error.sum(1)
+            error[np.arange(len(error)), goal[part]] -= total
+            share = (live[part] / (max(1, live.sum()) * total)).astype(error.dtype)
+            grads[2] += (states[part] * share[:, None]).T @ error
+            grads[3] += share @ error
+            back[part] = error @ output.T * share[:, None]
+        back = back.reshape(len(x), *h.shape)
+        inner = np.empty((*x.shape, 3 * HIDDEN), h.dtype)  # the error at the gates and the new state
+        recurrent = np.empty_like(inner)  # the same where the state before enters
         after = np.zeros_like(h)
         for t in range(len(x) - 1, -1, -1):
             was, keep, reset, new, u = kept[t]
             d = back[t] + after
-            d_new = d * (1 - keep) * (1 - new * new)
-            d_keep = d * (was - new) * keep * (1 - keep)
-            d_reset = d_new * u * reset * (1 - reset)
-            inner[t] = np.concatenate([d_keep, d_reset, d_new], 1)
-            d_u = np.concatenate([d_keep, d_reset, d_new * reset], 1)
-            grads[1] += was.T @ d_u
-            after = d * keep + d_u @ recurrence.T
+            kept_d = d * keep
+            d_new = (d - kept_d) * (1 - new * new)
+            inner[t, :, :HIDDEN] = kept_d * (1 - keep) * (was - new)
+            inner[t, :, HIDDEN:2 * HIDDEN] = d_new * u * reset * (1 - reset)
+            inner[t, :, 2 * HIDDEN:] = d_new
+            recurrent[t] = inner[t]
+            recurrent[t, :, 2 * HIDDEN:] *= reset
+            after = kept_d + recurrent[t] @ recurrence.T
+        grads[1] = starts.T @ recurrent.reshape(x.size, -1)
         order = np.argsort(x.ravel().astype(np.uint8), kind="stable")
         seen, first = np.unique(x.ravel()[order], return_index=True)
         grads[0][seen] = np.add.reduceat(inner.reshape(x.size, -1)[order], first)
@@ -236,7 +269,12 @@ class Network:
                 states.append(h)
                 before = y[:live, t]
             goal = np.concatenate([y[:len(s), t] for t, s in enumerate(states)])
-            found = self.log_classes(np.concatenate(states))[np.arange(len(goal)), goal]
+            reached, found = np.concatenate(states), np.empty(len(goal))
+            for first in range(0, len(goal), BLOCK):
+                part = slice(first, first + BLOCK)
+                logits = self.logits(reached[part])
+                at_goal = logits[np.arange(len(logits)), goal[part]]
+                found[part] = at_goal - np.log(np.exp(logits, out=logits).sum(1))
             lane = np.concatenate([np.arange(len(s)) for s in states])
             total += np.bincount(order[lane], found, len(documents))
         return total / np.log(10)

@@ -248,3 +248,10 @@ def test_gradient_matches_differences():
         step = np.zeros_like(network.flat)
         step[i] = 0.01
         assert abs((loss(network.flat + step) - loss(network.flat - step)) / 0.02 - gradient[i]) < 2e-3
+
+
+def test_most_frequent_words_are_the_first_by_count_and_hash(spark):
+    counts = spark.range(20000).select(F.xxhash64("id").alias("word"), (F.col("id") % 10 + F.floor(F.col("id") / 15000)).alias("n"))
+    ordered = [tuple(r) for r in counts.orderBy(F.col("n").desc(), "word").collect()]
+    for words in (1, 700, 2600, 19000, 30000):
+        assert sorted(map(tuple, recurrent_model.most_frequent(counts, words).collect())) == sorted(ordered[:words])
