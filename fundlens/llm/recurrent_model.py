@@ -14,7 +14,7 @@ whole documents, in training as in scoring.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import islice
@@ -40,6 +40,7 @@ START_DOCUMENTS, START_PASSES = 2000, 12
 """Training starts on so many documents, those first by a hash of their id, so many times over."""
 SENT_COUNTS = 200_000
 """The counts of so many most frequent words go to every task; the others are joined."""
+TEXTS = 1024  # documents looked up at once; scoring takes four times as many
 FLUSH = 300_000
 END = b" end"  # a blank can't be part of a word
 
@@ -324,21 +325,25 @@ def score_documents(docs: DataFrame) -> DataFrame:
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weight = np.log10(known.weight)
         for batch in batches:
-            for start in range(0, batch.num_rows, 4096):
-                part = batch.slice(start, 4096)
-                classes, rows, rare = [], [], []
-                for text in part.column(2):
-                    h, c, count = known.look_up(tokens(text.as_py()))
-                    held = count >= 0
-                    by_count = np.log10(count[held] + 1.0)
-                    shared = c > OWN_CLASS
-                    rows.append((len(c), int(held.sum()), by_count.sum(), by_count[shared[held]].sum() - weight[c[shared]].sum()))
-                    classes.append(c.astype(np.uint8).tobytes())
-                    rare.append(h[~held])
-                size, n_held, base, within = zip(*rows)  # within: the share of a word in its class
+            for start in range(0, batch.num_rows, TEXTS):
+                part = batch.slice(start, TEXTS)
+                # Words are numbered as they come, so each one is looked up once, not at every place.
+                numbers: defaultdict[bytes, int] = defaultdict()
+                numbers.default_factory = numbers.__len__
+                placed = [np.fromiter(map(numbers.__getitem__, tokens(text.as_py())), np.int64) for text in part.column(2)]
+                size = np.array([len(p) for p in placed])
+                place, first = np.concatenate(placed), np.cumsum(size) - size
+                h, c, count = known.look_up(list(numbers))
+                held, shared = count >= 0, c > OWN_CLASS
+                by_count = np.where(held, np.log10(np.maximum(count, 0) + 1.0), 0)
+                in_class = shared * (by_count - weight[c])  # the share of a word in its class
+                rare = place[~held[place]]
+                until = np.cumsum(np.add.reduceat(~held[place], first, dtype=np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), part.column(3), pa.array(size, pa.int64()), pa.array(n_held, pa.int64()),
-                     pa.array(base, pa.float64()), pa.array(within, pa.float64()), pa.array(classes, pa.binary()), pa.array(rare, pa.list_(pa.int64()))],
+                    [part.column(0), part.column(1), part.column(3), pa.array(size),
+                     *[pa.array(np.add.reduceat(x[place], first)) for x in (held.astype(np.int64), by_count, in_class)],
+                     pa.array([w.tobytes() for w in np.split(c.astype(np.uint8)[place], first[1:])], pa.binary()),
+                     pa.ListArray.from_arrays(pa.array(np.append(0, until), pa.int32()), pa.array(h[rare]))],
                     ["row", "doc_id", "held_out", "n_tokens", "n_held", "base", "within", "classes", "rare"])
 
     found = checkpointed(map_batches(
@@ -349,8 +354,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Network(network)
         for batch in batches:
-            for start in range(0, batch.num_rows, 4096):
-                part = batch.slice(start, 4096)
+            for start in range(0, batch.num_rows, 4 * TEXTS):
+                part = batch.slice(start, 4 * TEXTS)
                 model = own.score([np.frombuffer(c.as_py(), np.uint8) for c in part.column("classes")])
                 yield pa.RecordBatch.from_arrays([*[part.column(c) for c in kept], pa.array(model + part.column("within").to_numpy())], [*kept, "model"])
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import os
 import re
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -255,3 +258,16 @@ def test_most_frequent_words_are_the_first_by_count_and_hash(spark):
     ordered = [tuple(r) for r in counts.orderBy(F.col("n").desc(), "word").collect()]
     for words in (1, 700, 2600, 19000, 30000):
         assert sorted(map(tuple, recurrent_model.most_frequent(counts, words).collect())) == sorted(ordered[:words])
+
+
+def test_word_counts_and_base_scores(docs, monkeypatch):
+    monkeypatch.setattr(recurrent_model, "SENT_COUNTS", 20)  # most words are joined, not sent
+    texts = {r.doc_id: [*(r.text or "").encode().lower().split(), b""] for r in docs.collect()}
+    held = {i for i in texts if zlib.crc32(str(i).encode()) % 7 == 2}
+    counts = Counter(w for i, words in texts.items() if i not in held for w in words)
+    total = sum(counts.values())
+    got = recurrent_model.score_documents(docs).collect()
+    assert {r.doc_id for r in got if r.held_out} == held and {r.train_tokens for r in got} == {total}
+    assert {r.doc_id: (r.n_tokens, r.n_known) for r in got} == {i: (len(w), sum(x in counts for x in w)) for i, w in texts.items()}
+    for r in got:
+        assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in texts[r.doc_id]))
