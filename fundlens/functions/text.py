@@ -44,8 +44,9 @@ def _fold_table() -> tuple[str, str, dict[str, str]]:
 
 
 def py_strip(c: Column) -> Column:
-    """Remove outer white space as Python's ``str.strip`` does (Unicode aware)."""
-    return F.btrim(c, F.lit(WHITESPACE))
+    """Remove outer white space as Python's ``str.strip`` does (Unicode aware). Looking for so many
+    characters is slow, so texts that begin and end with a visible ASCII character are left as they are."""
+    return F.when(c.rlike(r"^[^!-~]|[^!-~]\z"), F.btrim(c, F.lit(WHITESPACE))).otherwise(c)
 
 
 def _sql_string(s: str) -> str:
@@ -54,16 +55,15 @@ def _sql_string(s: str) -> str:
 
 @functools.lru_cache(maxsize=1)
 def _multi_parts() -> tuple[str, str]:
-    """(regex class of the one-to-many characters, SQL text of their literal map)."""
+    """(the one-to-many characters, SQL text of their literal map)."""
     _, _, multi = _fold_table()
-    klass = "[" + "".join(re.escape(ch) for ch in multi) + "]"
     pairs = ", ".join(f"{_sql_string(k)}, {_sql_string(v)}" for k, v in multi.items())
-    return klass, f"map({pairs})"
+    return "".join(multi), f"map({pairs})"
 
 
 def _fold_ascii(c: Column) -> Column:
     src, dst, _ = _fold_table()
-    klass, map_sql = _multi_parts()
+    several, map_sql = _multi_parts()
     s = F.coalesce(c.cast("string"), F.lit(""))
     multi_map = F.expr(map_sql)
     expanded = F.array_join(
@@ -73,7 +73,8 @@ def _fold_ascii(c: Column) -> Column:
         ),
         "",
     )
-    s = F.when(s.rlike(klass), expanded).otherwise(s)
+    # Deleting characters looks each one up in a table; a regular expression would try them all in turn.
+    s = F.when(F.translate(s, several, "") != s, expanded).otherwise(s)
     s = F.translate(s, src, dst)
     return F.regexp_replace(s, r"[^\x{00}-\x{7F}]", "")
 
@@ -86,7 +87,8 @@ def let(value: Column, body) -> Column:
 
 def fold(c: Column) -> Column:
     """NFKD, ASCII only, trimmed, upper case; null gives ``''``. Idempotent."""
-    return F.upper(py_strip(_fold_ascii(c)))
+    plain = F.coalesce(c.cast("string"), F.lit(""))
+    return F.upper(F.when(plain.rlike(r"[^\x00-\x7F]"), py_strip(_fold_ascii(c))).otherwise(py_strip(plain)))
 
 
 def fold_keep_case(c: Column) -> Column:

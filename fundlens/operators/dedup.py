@@ -43,10 +43,13 @@ def last_per_key(df: DataFrame, key: str, order_col: str = "_ord") -> DataFrame:
     return _pick(df.filter(F.col(key).isNotNull()), key, [F.col(order_col)], pick_max=True)
 
 
-def latest_per_key(df: DataFrame, key: str, time_col: str, order_cols: Sequence[str]) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str, time_col: str, order_cols: Sequence[str],
+                   preferred: Column | None = None) -> DataFrame:
     """Per key the row with the newest ``time_col``; null times lose; ties go to the row that is
-    first by ``order_cols`` (numbers)."""
-    order = [F.col(time_col).isNotNull(), F.col(time_col), *[-F.col(c) for c in order_cols]]
+    first by ``order_cols`` (numbers). Where ``preferred`` holds for some rows of a key, only those
+    compete."""
+    first = F.lit(True) if preferred is None else F.coalesce(preferred, F.lit(False))
+    order = [first, F.col(time_col).isNotNull(), F.col(time_col), *[-F.col(c) for c in order_cols]]
     return _pick(df.filter(F.col(key).isNotNull()), key, order, pick_max=True)
 
 

@@ -1,14 +1,18 @@
 """Reading receipts from the cells of a workbook's first sheet, each receipt as a whole.
 
-A receipt begins at a ``Protocolo de Confirmação`` heading and ends before the next one. Its
-rows carry a label and, right of it, a value. Receipts are numbered per document with a running
-sum that spreads a huge document over many tasks; one aggregate then reads all fields of each
-receipt, so no field is ever taken from a neighbour.
+A receipt begins at a ``Protocolo de Confirmação`` heading and ends before the next one, wherever on
+the sheet they stand. Within it, a label gives the value right of it or, where nothing but another
+label is there, the value below it. Sheets may have row numbers or notes beside the receipts, or
+values in the row under their labels: neither changes what is read.
+
+Receipts are numbered per document with a running sum that spreads a huge document over many tasks.
+The cells of each receipt then come together once, ordered by column, which shows what lies below
+every label; one aggregate reads all fields, so no field is ever taken from a neighbour.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens import SENTINEL
@@ -17,41 +21,63 @@ from fundlens.functions.periods import filename_period, find_period_loose
 from fundlens.functions.text import fold
 from fundlens.functions.times import parse_time
 from fundlens.operators.scan import prefix_sum
+from fundlens.sources.cells import ROWS_PER_BUCKET, clean_cells
 
 HEADING = "PROTOCOLO DE CONFIRMA"
 LABELS = {
+    # Fields of a receipt and how their folded labels begin.
     "period": r"^COMPET",
     "status": r"^STATUS",
     "time": r"^DATA ACAO",
     "file": r"^NOME DO ARQUIVO",
     "name": r"^PARTICIPANTE",
+    "type": r"^TIPO DO PARTICIPANTE",
     "protocol": r"^NO? (DO )?PROTOCOLO",
 }
+PERHAPS_LABEL = r"^([CcDdNnPpSsTt]|[^\x{00}-\x{7F}])"
+"""The first character of any text that can fold to a heading or a field's label."""
 TAX_ID = r"(?<![0-9A-Za-z])(\d{2}\.\d{3}\.\d{3}/\d{4}-\d{2}|\d{14})(?![0-9A-Za-z])"
-ROWS_PER_BUCKET = 4096
 
 
 def whole_receipts(cells: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """One row per receipt: ``doc_id``, ``receipt`` (1, 2, 3, ... in the document), ``key`` (14
-    digits, null when the receipt has none), ``name``, ``protocol``, ``period``, ``file``,
-    ``status`` and ``time`` as written (null when missing). ``cells`` are landed cells: blank
-    ones absent, texts trimmed. What stands above the first heading belongs to no receipt."""
-    by_column = F.array_sort(F.collect_list(F.struct("col", "text")))
-    rows = (cells.filter("sheet = 0").groupBy("doc_id", "row").agg(by_column.alias("_cells"))
-            .withColumn("_label", fold(F.col("_cells")[0]["text"])))
-    numbered = prefix_sum(rows, ["doc_id"], [F.floor(F.col("row") / rows_per_bucket)], ["row"],
-                          F.col("_label").startswith(HEADING).cast("long"), "receipt")
-    in_row = F.array_join(F.transform("_cells", lambda c: c["text"]), " ")
-    key = F.regexp_replace(F.regexp_extract(in_row, TAX_ID, 1), r"\D", "")
-
-    def first(when: Column, value: Column) -> Column:
-        return F.min(F.when(when, F.struct("row", value.alias("value"))))["value"]
-
-    fields = [first(F.col("_label").rlike(label), F.get("_cells", F.lit(1))["text"]).alias(name)
-              for name, label in LABELS.items()]
-    return (numbered.filter("receipt > 0").groupBy("doc_id", "receipt")
-            .agg(first(key != "", key).alias("key"), *fields)
-            .withColumn("protocol", F.regexp_replace("protocol", r"\.0$", "")))
+    """One row per receipt: ``doc_id``, ``receipt`` (1, 2, 3, ... in the document), ``row`` and ``col`` of its
+    heading, ``key`` (14 digits, null when the receipt has none) and the fields of ``LABELS`` as written
+    (null when missing). ``cells`` are workbook cells, as decoded or landed. What stands before the first
+    heading belongs to no receipt."""
+    folded = F.when(F.col("text").rlike(PERHAPS_LABEL), fold(F.col("text")))
+    along_row = Window.partitionBy("doc_id", "_sh", "_rb").orderBy("row", "col")
+    # Folding is the dear part. What follows uses its result after the window, so it is done once a cell.
+    beside = (clean_cells(cells.filter("sheet = 0"), rows_per_bucket).withColumn("_folded", folded)
+              .withColumn("_next", F.lead(F.struct("row", "text", "_folded")).over(along_row)))
+
+    def heads(folded: Column) -> Column:
+        return F.coalesce(folded.startswith(HEADING), F.lit(False))
+
+    def value(text: Column, folded: Column) -> Column:
+        label = heads(folded) | F.coalesce(folded.rlike("|".join(LABELS.values())), F.lit(False)) | text.endswith(":")
+        return F.when(~label, text)
+
+    field = F.coalesce(*[F.when(F.col("_folded").rlike(label), F.lit(name)) for name, label in LABELS.items()])
+    beside = beside.select(
+        "doc_id", "_sh", "_rb", "row", "col", "text", heads(F.col("_folded")).cast("long").alias("_heads"),
+        field.alias("_field"), value(F.col("text"), F.col("_folded")).alias("_value"),
+        F.when(F.col("_next.row") == F.col("row"), value(F.col("_next.text"), F.col("_next._folded"))).alias("_right"))
+    numbered = prefix_sum(beside, ["doc_id"], ["_sh", "_rb"], ["row", "col"], F.col("_heads"), "receipt")
+
+    down_column = Window.partitionBy("doc_id", "receipt").orderBy("col", "row")
+    following = F.lead(F.struct("col", "_value")).over(down_column)
+    below = F.when(following["col"] == F.col("col"), following["_value"])
+    found = (numbered.filter("receipt > 0").withColumn("_found", F.coalesce("_right", below))
+             .withColumn("_key", F.regexp_replace(F.regexp_extract("text", TAX_ID, 1), r"\D", "")))
+
+    def first(when: Column, value: str) -> Column:
+        return F.min(F.when(when, F.struct("row", "col", value)))[value]
+
+    return (found.groupBy("doc_id", "receipt")
+            .agg(F.min(F.struct("row", "col")).alias("_at"), first(F.col("_key") != "", "_key").alias("key"),
+                 *[first(F.col("_field") == name, "_found").alias(name) for name in LABELS])
+            .select("doc_id", "receipt", "_at.row", "_at.col", "key",
+                    *[F.regexp_replace(n, r"\.0$", "").alias(n) if n == "protocol" else n for n in LABELS]))
 
 
 def month_of(period: Column) -> Column:
@@ -59,29 +85,29 @@ def month_of(period: Column) -> Column:
     return find_period_loose(period)
 
 
-def cda_receipts(cells: DataFrame) -> DataFrame:
-    """CDA records: every receipt with a tax id and a protocol. The period reads ``YYYY-MM``; one
-    that can't be read stays as written, so that it isn't taken for a missing filing."""
+def cda_receipts(receipts: DataFrame) -> DataFrame:
+    """CDA records of ``whole_receipts``: every receipt with a tax id and a protocol. The period reads
+    ``YYYY-MM``; one that can't be read stays as written, so that it isn't taken for a missing filing."""
     month = month_of(F.col("period"))
     readable = F.concat(F.substring(month, 4, 4), F.lit("-"), F.substring(month, 1, 2))
-    return whole_receipts(cells).filter("key is not null and protocol is not null").select(
+    return receipts.filter("key is not null and protocol is not null").select(
         "doc_id", "receipt", mask_digits(F.col("key")).alias("CNPJ_Masked"), F.col("key").alias("CNPJ_Num"),
         F.col("name").alias("Participante"), F.col("protocol").alias("CDA_Protocolo"),
         F.coalesce(readable, "period", F.lit("")).alias("CDA_Competencia"),
         F.coalesce("status", F.lit("")).alias("CDA_Status"), parse_time(F.col("time")).alias("Data_Acao"))
 
 
-def balancete_receipts(cells: DataFrame, period_from_file: bool = False) -> DataFrame:
-    """Balancete records: every receipt with a tax id. ``''`` stands for what a receipt lacks, and
-    the sentinel for the protocol of an exchange-traded fund without one, which files elsewhere.
-    With ``period_from_file`` the month in the file's name comes before the labelled one, if it
-    is a month at all."""
+def balancete_receipts(receipts: DataFrame, period_from_file: bool = False) -> DataFrame:
+    """Balancete records of ``whole_receipts``: every receipt with a tax id. ``''`` stands for what a
+    receipt lacks, and the sentinel for the protocol of an exchange-traded fund without one, which
+    files elsewhere. With ``period_from_file`` the month in the file's name comes before the labelled
+    one, if it is a month at all."""
     named = filename_period(F.col("file"))
     named = F.when(named.rlike(r"^(0[1-9]|1[0-2])/20\d\d$"), named)
     labelled = F.coalesce(month_of(F.col("period")), F.col("period"))
     period = F.coalesce(named, labelled) if period_from_file else labelled
     traded = F.coalesce(F.col("name").rlike(r"(?i)\bETF\b"), F.lit(False))
-    return whole_receipts(cells).filter("key is not null").select(
+    return receipts.filter("key is not null").select(
         "doc_id", "receipt", mask_digits(F.col("key")).alias("CNPJ"),
         F.coalesce("protocol", F.when(traded, SENTINEL), F.lit("")).alias("Balancete_Protocolo"),
         F.coalesce(period, F.lit("")).alias("Balancete_Competencia"),

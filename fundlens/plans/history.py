@@ -11,14 +11,13 @@ from fundlens.operators.receipts.text import text_receipts
 from fundlens.operators.receipts.whole import month_of, whole_receipts
 from fundlens.session import checkpointed, folder_tag, output_path
 from fundlens.sources import tables as T
-from fundlens.sources.cells import land_cells
 
 
 def filing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per fund, filing kind and month with a receipt, workbooks and documents alike: how
     many receipts, the first time, and protocol and status of the latest one. Receipts without
     a readable tax id, kind or month go to the quarantine table ``receipt_quarantine``."""
-    sheets = whole_receipts(land_cells(T.read_table(spark, data_dir, T.RECEIPT_CELLS))).select(
+    sheets = whole_receipts(T.read_table(spark, data_dir, T.RECEIPT_CELLS)).select(
         "doc_id", F.col("receipt").alias("at"), mask_digits(F.col("key")).alias("CNPJ"), "period",
         parse_time(F.col("time")).alias("time"), "protocol", "status")
     texts = text_receipts(T.read_table(spark, data_dir, T.RECEIPT_PAGES)).select(

@@ -30,8 +30,9 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | (py_strip(text) == "") | text.isin(*BLANK_TEXTS)
 
 
-def land_cells(cells: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Trimmed, non-blank, de-duplicated cells with ``pos`` per document."""
+def clean_cells(cells: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Trimmed, non-blank cells, each position once, dealt out by document, sheet (``_sh``) and run of
+    rows (``_rb``): later steps that work along these need no further shuffle."""
     # Cheap tests before the shuffle (null, missing markers, only spaces); the Unicode-aware
     # trim and blank test run after it, spread over all shuffle partitions.
     pre = (cells.filter(F.col("text").isNotNull() & ~F.col("text").isin(*BLANK_TEXTS)
@@ -42,10 +43,14 @@ def land_cells(cells: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> Data
                 .repartition("doc_id", "_sh", "_rb"))
     # Copies are equal in every column, so a distinct over all columns keeps one cell per
     # position; unlike min(text) per position it stays a hash aggregate.
-    unique = (pre.distinct()
-                 .withColumn("text", py_strip(F.col("text")))
-                 .filter(F.col("text") != ""))
-    numbered = number_rows(unique, ["doc_id"], ["_sh", "_rb"], ["sheet", "row", "col"], out="pos")
+    return (pre.distinct()
+               .withColumn("text", py_strip(F.col("text")))
+               .filter(F.col("text") != ""))
+
+
+def land_cells(cells: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """``clean_cells`` with ``pos`` per document."""
+    numbered = number_rows(clean_cells(cells, rows_per_bucket), ["doc_id"], ["_sh", "_rb"], ["sheet", "row", "col"], out="pos")
     return numbered.select(*LANDED_COLUMNS)
 
 

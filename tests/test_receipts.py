@@ -52,7 +52,7 @@ def test_cda_fields_and_forms(spark):
     cells = landed(spark, {1: [receipt("CNPJ: 11.222.333/0001-81", "1234567.0", "7/2025"), receipt("11222333000181", "SCW9", "set/25"),
                                receipt("11.222.333/0001-81", None, "07/2025"), receipt(None, "SCW8", "07/2025"),
                                receipt("11.222.333/0001-81", "SCW7", "sem data", time=None, status=None)]})
-    got = [tuple(r)[3:] for r in cda_receipts(cells).drop("CNPJ_Masked", "Participante").orderBy("receipt").collect()]
+    got = [tuple(r)[3:] for r in cda_receipts(whole_receipts(cells)).drop("CNPJ_Masked", "Participante").orderBy("receipt").collect()]
     assert [g[:3] for g in got] == [("1234567", "2025-07", "Ativo"), ("SCW9", "2025-09", "Ativo"), ("SCW7", "sem data", "")]
     assert str(got[0][3]) == "2025-09-05 10:11:12" and got[2][3] is None
 
@@ -62,8 +62,8 @@ def test_balancete_fields_and_forms(spark):
     cells = landed(spark, {1: [receipt(key, "SCW1", "07/2025"), receipt(key, None, "07/2025", name="ALFA ETF INDICE"),
                                receipt(key, None, None, file="BAL_20250831.xml")]})
     fields = ["Balancete_Protocolo", "Balancete_Competencia"]
-    by_label = balancete_receipts(cells).orderBy("receipt").select(*fields).collect()
-    by_file = balancete_receipts(cells, period_from_file=True).orderBy("receipt").select(*fields).collect()
+    by_label = balancete_receipts(whole_receipts(cells)).orderBy("receipt").select(*fields).collect()
+    by_file = balancete_receipts(whole_receipts(cells), period_from_file=True).orderBy("receipt").select(*fields).collect()
     assert [tuple(r) for r in by_label] == [("SCW1", "07/2025"), (SENTINEL, "07/2025"), ("", "")]
     assert [tuple(r) for r in by_file] == [("SCW1", "08/2025"), (SENTINEL, "08/2025"), ("", "")]
 
