@@ -5,14 +5,13 @@ null values (unless ``flag_null``) and emits one *finding* per failing row and o
 ``CNPJ``, ``Nome do fundo``, ``Origem``, ``Competência atual``, ``Competência esperada``. A
 value that reads as the sentinel is a finding only when ``count_sentinel`` is true.
 
-- ``check_month``: the month form of the value must equal the target month ``MM/YYYY``.
-- ``check_date``: the coerced day form must equal the target date ``DD/MM/YYYY``.
+- ``check_periods``: the value must be the target day, or lie in its month.
 - ``check_day``: the value must equal itself with its day set to ``day``.
 """
 
 from __future__ import annotations
 
-import re
+import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,22 +23,24 @@ ORIGINS = (("CDA_Competencia", "CDA"), ("Balancete_Competencia", "Balancete"))
 NAME_COLUMNS = ("Nome do fundo", "Nome_do_Fundo", "Denominacao_Social", "Denominacao Social", "Denominacao")
 FINDING_COLUMNS = ("CNPJ", "Nome do fundo", "Origem", "Competência atual", "Competência esperada")
 
-DEFAULT_TARGET_MONTH = "08/2025"
-DEFAULT_TARGET_DATE = "01/08/2025"
+DEFAULT_TARGET = datetime.date(2025, 8, 1)
+"""The day, or its month, that the filings checked by default should cover."""
 
 
-def parse_target_month(target: str) -> str:
-    m = re.fullmatch(r"\s*(\d{1,2})/(20\d{2})\s*", str(target))
-    if not m or not 1 <= int(m.group(1)) <= 12:
-        raise ValueError("target month must read as MM/YYYY with a month 1-12")
-    return f"{int(m.group(1)):02d}/{m.group(2)}"
+def expected_period(target: datetime.date, exact: bool) -> str:
+    """What a finding says it expected: the day itself, or any day of its month."""
+    if not isinstance(target, datetime.date):
+        raise ValueError(f"the target of a period check must be a date, not {target!r}")
+    return f"{target:%d/%m/%Y}" if exact else f"Qualquer dia/{target:%m/%Y}"
 
 
-def parse_target_date(target: str) -> str:
-    m = re.fullmatch(r"\s*(\d{1,2})/(\d{1,2})/(20\d{2})\s*", str(target))
-    if not m or not (1 <= int(m.group(2)) <= 12 and 1 <= int(m.group(1)) <= 31):
-        raise ValueError("target date must read as DD/MM/YYYY with a valid day and month")
-    return f"{int(m.group(1)):02d}/{int(m.group(2)):02d}/{m.group(3)}"
+def is_finding(value: Column, target: datetime.date, exact: bool, count_sentinel: bool, flag_null: bool = False) -> Column:
+    """Whether a period isn't the target day (``exact``) or not in its month. Null counts if ``flag_null``,
+    the sentinel if ``count_sentinel``; what can't be read always does."""
+    met = coerce_period(value) == f"{target:%d/%m/%Y}" if exact else month_period(value) == f"{target:%m/%Y}"
+    return (F.when(value.isNull(), F.lit(flag_null))
+            .when(F.coalesce(is_sentinel(value), F.lit(False)), F.lit(count_sentinel))
+            .otherwise(~F.coalesce(met, F.lit(False))))
 
 
 def _values(df: DataFrame, key_col: str) -> DataFrame:
@@ -55,31 +56,27 @@ def _values(df: DataFrame, key_col: str) -> DataFrame:
     return df.select(F.col(key_col).alias("CNPJ"), name.alias("name"), F.inline(pairs))
 
 
-def _findings(df: DataFrame, key_col: str, failing: Column, expected: Column,
-              count_sentinel: bool, flag_null: bool) -> DataFrame:
-    v = _values(df, key_col)
-    value = F.col("value")
-    sentinel = F.coalesce(is_sentinel(value), F.lit(False))
-    cond = (F.when(value.isNull(), F.lit(flag_null))
-            .when(sentinel, F.lit(count_sentinel))
-            .otherwise(F.coalesce(failing, F.lit(True))))
-    return v.filter(cond).select(
+def check_periods(df: DataFrame, target: datetime.date = DEFAULT_TARGET, exact: bool = False, count_sentinel: bool = True,
+                  flag_null: bool = False, key_col: str = "CNPJ") -> DataFrame:
+    """The findings of the periods in ``df``: one row for each that ``is_finding``."""
+    value, expected = F.col("value"), expected_period(target, exact)
+    return _values(df, key_col).filter(is_finding(value, target, exact, count_sentinel, flag_null)).select(
         "CNPJ", F.col("name").alias("Nome do fundo"), F.col("origin").alias("Origem"),
-        value.alias("Competência atual"), expected.alias("Competência esperada"))
-
+        value.alias("Competência atual"), F.lit(expected).alias("Competência esperada"))
 
-def check_month(df: DataFrame, target: str = DEFAULT_TARGET_MONTH, count_sentinel: bool = True,
-                flag_null: bool = False, key_col: str = "CNPJ") -> DataFrame:
-    t = parse_target_month(target)
-    failing = ~F.coalesce(month_period(F.col("value")) == F.lit(t), F.lit(False))
-    return _findings(df, key_col, failing, F.lit(f"Qualquer dia/{t}"), count_sentinel, flag_null)
 
-
-def check_date(df: DataFrame, target: str = DEFAULT_TARGET_DATE, count_sentinel: bool = True,
-               flag_null: bool = False, key_col: str = "CNPJ") -> DataFrame:
-    t = parse_target_date(target)
-    failing = ~F.coalesce(coerce_period(F.col("value")) == F.lit(t), F.lit(False))
-    return _findings(df, key_col, failing, F.lit(t), count_sentinel, flag_null)
+def findings_by_row(report: DataFrame, target: datetime.date, exact: bool, count_sentinel: bool) -> DataFrame:
+    """The rows of a report (``sheet_row``, ``CNPJ``, ``Nome_do_Fundo``, both periods) with a finding, each side's
+    actual and expected period next to each other (null where that side is in order), and ``segment``."""
+    expected = expected_period(target, exact)
+    sides = []
+    for column, side in (("CDA_Competencia", "cda"), ("Balancete_Competencia", "balancete")):
+        fails = is_finding(F.col(column), target, exact, count_sentinel)
+        sides += [F.when(fails, F.col(column)).alias(f"{side}_actual"), F.when(fails, F.lit(expected)).alias(f"{side}_expected")]
+    cda, balancete = F.col("cda_expected").isNotNull(), F.col("balancete_expected").isNotNull()
+    return (report.select("sheet_row", "CNPJ", F.col("Nome_do_Fundo").alias("name"), *sides)
+            .withColumn("segment", F.when(cda & balancete, "both").when(cda, "cda_only").when(balancete, "balancete_only"))
+            .filter("segment is not null"))
 
 
 def check_day(df: DataFrame, day: int = 1, count_sentinel: bool = True, key_col: str = "CNPJ") -> DataFrame:
@@ -128,6 +125,9 @@ def consolidate_findings(findings: DataFrame) -> DataFrame:
             .select(F.coalesce(mask_digits(F.col("_key")), "_written").alias("CNPJ"), "Nome do fundo", *sides))
 
 
+SEGMENTS = ("cda_only", "balancete_only", "both")
+
+
 def findings_segments(consolidated: DataFrame) -> DataFrame:
     """Label each consolidated row ``cda_only``, ``balancete_only`` or ``both``."""
     c = F.col("CDA atual").isNotNull() | F.col("CDA esperada").isNotNull()

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fundlens.functions.keys import mask_digits
 from fundlens.functions.text import py_strip
 from fundlens.operators.dedup import first_per_key, with_keys
+from fundlens.operators.joins import attach
 from fundlens.operators.filters import (
     INACTIVE_CODES,
     has_excluded_name,
@@ -84,5 +85,5 @@ def ledger_links(ledger: DataFrame, link_col: str = "Link_do_Drive") -> DataFram
 def attach_link(base: DataFrame, links: DataFrame, key_col: str = "CNPJ", out: str = "Drive") -> DataFrame:
     """Replace ``out`` with the link of the row's digit key; no match or null gives ``''``."""
     keyed = with_keys(base.drop(out) if out in base.columns else base, key_col, num="_k")
-    joined = keyed.join(links.withColumnRenamed("cnpj_num", "_k"), "_k", "left")
+    joined = attach(keyed, links.withColumnRenamed("cnpj_num", "_k"), ["_k"])
     return joined.withColumn(out, F.coalesce(F.col("link"), F.lit(""))).drop("_k", "link")

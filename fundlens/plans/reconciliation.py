@@ -7,13 +7,15 @@ session (``fundlens.session``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.functions.keys import cnpj_num, cnpj_num_strict, mask_digits
+from fundlens.functions.text import fold
 from fundlens.operators import conform, filters, reconcile as R
 from fundlens.operators.dedup import duplicate_keys, first_per_key, with_keys
-from fundlens.plans.cleaning import key_quarantine_rows, written_keys
+from fundlens.operators.joins import attach
+from fundlens.plans.cleaning import KEY_SOURCES, key_quarantine_rows, written_keys
 from fundlens.session import folder_tag, output_path
 from fundlens.sinks.reports import write_reports, write_table
 from fundlens.sources import tables as T
@@ -48,7 +50,7 @@ def first_ledger_row_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.keyed_ledger(T.read_table(spark, data_dir, T.LEDGER))
 
 
-def reconcile_funds(spark: SparkSession, data_dir: str, admin: str = DEFAULT_ADMIN) -> DataFrame:
+def reconciled(spark: SparkSession, data_dir: str, admin: str = DEFAULT_ADMIN) -> DataFrame:
     """``report`` (``both``/``registry_only``/``ledger_only``), ``CNPJ``, ``name``, ``Drive``."""
     return R.reconcile(
         T.read_table(spark, data_dir, T.REGISTRY), T.read_table(spark, data_dir, T.LEDGER), admin,
@@ -57,14 +59,20 @@ def reconcile_funds(spark: SparkSession, data_dir: str, admin: str = DEFAULT_ADM
 
 
 def reconcile_counts(spark: SparkSession, data_dir: str, admin: str = DEFAULT_ADMIN) -> DataFrame:
-    return R.reconcile_counts(reconcile_funds(spark, data_dir, admin))
+    return R.reconcile_counts(reconciled(spark, data_dir, admin))
+
+
+def reconcile_funds(spark: SparkSession, data_dir: str, admin: str = DEFAULT_ADMIN) -> DataFrame:
+    """Compare registry and ledger and write the three reports as one table under the shared folder,
+    replacing earlier ones; returns what was written."""
+    return write_table(reconciled(spark, data_dir, admin), output_path(spark, "reconciled", folder_tag(data_dir)))
 
 
 def report_export(spark: SparkSession, data_dir: str, admin: str = DEFAULT_ADMIN) -> DataFrame:
     """Write the three reports under the shared folder (one Parquet partition per report and
     one headed CSV per report, replacing earlier output) and return what was written, read
     back."""
-    return write_reports(reconcile_funds(spark, data_dir, admin), output_path(spark, "reports", folder_tag(data_dir)))
+    return write_reports(reconciled(spark, data_dir, admin), output_path(spark, "reports", folder_tag(data_dir)))
 
 
 GFI_TYPES = ("FI", "FAPI", "FMP-FGTS", "FIIM", "Findice")
@@ -132,7 +140,7 @@ def key_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_funds(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per table, an estimate (HyperLogLog++, relative standard deviation ``rsd``) of its
     distinct non-null digit keys. One aggregation pass per table, no shuffle of keys."""
-    tables = spark.createDataFrame([(t,) for t in (T.REGISTRY, T.LEDGER, T.DESK_LEDGER)], "source string")
+    tables = spark.createDataFrame([(t,) for t, _, _ in KEY_SOURCES], "source string")
     found = (written_keys(spark, data_dir).groupBy("source")
              .agg(F.approx_count_distinct(cnpj_num(F.col("raw")), rsd).cast("double").alias("funds")))
     return tables.join(found, "source", "left").select("source", F.coalesce("funds", F.lit(0.0)).alias("funds"))
@@ -162,3 +170,24 @@ def reconcile_ledgers(spark: SparkSession, data_dir: str, admin: str = DEFAULT_A
         parts.append(R.reconcile(registry, ledger, admin, *names, **roles)
                      .select(F.lit(table).alias("source"), "report", "CNPJ", "name", "Drive"))
     return parts[0].unionByName(parts[1])
+
+
+def recover_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For ledger rows whose tax id is missing, unreadable or unknown to the registry: how many
+    registry funds bear the row's name, and the id of that fund if there is just one. Names are equal
+    when their letters and digits are, case, accents and whatever stands between words aside."""
+    def plain(name: Column) -> Column:
+        return F.nullif(F.trim(F.regexp_replace(fold(name), "[^A-Z0-9]+", " ")), F.lit(""))
+
+    registry = (T.read_table(spark, data_dir, T.REGISTRY)
+                .select(cnpj_num(F.col("CNPJ_Fundo")).alias("_key"), plain(F.col("Denominacao_Social")).alias("_name"))
+                .filter("_key is not null"))
+    known = registry.select("_key").distinct().withColumn("_known", F.lit(True))
+    bearers = (registry.distinct().filter("_name is not null").groupBy("_name")
+               .agg(F.count("*").alias("candidates"), F.min("_key").alias("_only")))
+    ledgers = conform_ledgers(spark, data_dir).select(
+        "source", "_ord", F.col("CNPJ").alias("raw"), "name", cnpj_num(F.col("CNPJ")).alias("_key"), plain(F.col("name")).alias("_name"))
+    lost = attach(ledgers, known, ["_key"]).filter("_known is null").drop("_key", "_known")
+    return attach(lost, bearers, ["_name"]).select(
+        "source", "_ord", "raw", "name", F.coalesce("candidates", F.lit(0)).cast("bigint").alias("candidates"),
+        F.when(F.col("candidates") == 1, mask_digits(F.col("_only"))).alias("CNPJ"))

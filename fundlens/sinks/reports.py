@@ -23,19 +23,23 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_partitions(df: DataFrame, path: str, column: str, names: Sequence[str]) -> None:
+    """Write ``df`` as Parquet at ``path``, replacing it, with one partition for each value of ``column``. Each
+    of ``names`` gets a partition, even one without rows."""
+    df.write.mode("overwrite").partitionBy(column).parquet(path)
+    present = {r[0] for r in df.sparkSession.read.schema(df.schema).parquet(path).select(column).distinct().collect()}
+    for name in names:
+        if name not in present:
+            df.filter(F.lit(False)).drop(column).write.mode("overwrite").parquet(f"{path}/{column}={name}")
+
+
 def write_reports(reports: DataFrame, path: str, names: Sequence[str] = REPORTS) -> DataFrame:
     """Write ``reports`` (with a ``report`` column) under ``path``: ``dataset/`` partitioned
     by report and ``csv/<report>/`` headed CSV. Returns the dataset read back."""
     spark = reports.sparkSession
     dataset = f"{path}/dataset"
     data_cols = [c for c in reports.columns if c != "report"]
-    reports.write.mode("overwrite").partitionBy("report").parquet(dataset)
-    written = spark.read.schema(reports.schema).parquet(dataset)
-    present = {r["report"] for r in written.select("report").distinct().collect()}
-    empty = reports.filter(F.lit(False)).select(*data_cols)
-    for name in names:
-        if name not in present:
-            empty.write.mode("overwrite").parquet(f"{dataset}/report={name}")
+    write_partitions(reports, dataset, "report", names)
     for name in names:
         (spark.read.parquet(f"{dataset}/report={name}").select(*data_cols)
               .write.mode("overwrite").option("header", True).csv(f"{path}/csv/{name}"))

@@ -28,6 +28,9 @@ JOBS = {
     "registry_scope": reconciliation.registry_scope,
     "attach_link": reconciliation.attach_link,
     "conform_roles": reconciliation.conform_ledgers,
+    "invalid_keys": cleaning.invalid_keys,
+    "recover_by_name": reconciliation.recover_by_name,
+    "audit_by_administrator": audit.audit_by_administrator,
 }
 
 

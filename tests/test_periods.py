@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
-from fundlens.functions.periods import find_period_document, find_period_loose, first_of_month
+from fundlens.functions.periods import find_period_document, find_period_filing, find_period_loose, first_of_month
 from fundlens.functions.protocols import find_protocol
 from fundlens.functions.text import slug
+from fundlens.operators.checks import check_periods
 
 CASES = [
     (find_period_document, {"balancete 08/2025.pdf": "2025-08", "CDA 2025-8": "2025-08", "Março de 2024": None, "março 2024": "2024-03",
                             "13/2025": None, None: None, "": None}),
     (find_period_loose, {"01/08/2025": "08/2025", "8/2025": "08/2025", "set/25": "09/2025", "agosto 2025": "08/2025", "2025-08": "08/2025",
                          "13/2025": None, None: None}),
+    (find_period_filing, {"cda_2025-08.xlsx": "2025-08", "BAL 08/2025": "2025-08", "2025-13 e 07-2025": "2025-07", "13/2025": None, "": None, None: None}),
     (first_of_month, {"8/2025": "01/08/2025", "2025-8": "01/08/2025", "31/08/2025": "01/08/2025", "Não possui": "Não possui", "": "", None: None}),
     (find_protocol, {"Protocolo: 123456": "123456", "Nº 11222333000181 e 7654321": "7654321", "12345": None, None: None}),
 ]
@@ -27,3 +31,22 @@ def test_written_forms(spark, rule, expected):
 
 def test_header_slugs():
     assert slug("  Situação do Fundo (atual) ") == "situacao_do_fundo_atual"
+
+
+TARGET = datetime.date(2025, 8, 1)
+
+
+@pytest.mark.parametrize("exact, count_sentinel, wrong", [
+    (False, True, ["07/2025", "", "sem data", "não possui ", "2025-09"]), (False, False, ["07/2025", "", "sem data", "2025-09"]),
+    (True, False, ["07/2025", "", "sem data", "31/08/2025", "2025-09"])])
+def test_findings_of_written_periods(spark, exact, count_sentinel, wrong):
+    values = ["08/2025", "07/2025", "", None, "sem data", "não possui ", "31/08/2025", "2025-8", "2025-09", "01/08/2025"]
+    sheet = spark.createDataFrame([(str(i), v) for i, v in enumerate(values)], "CNPJ string, CDA_Competencia string")
+    found = check_periods(sheet, TARGET, exact, count_sentinel).collect()
+    assert sorted(r["Competência atual"] for r in found) == sorted(wrong)
+    assert {r["Competência esperada"] for r in found} == {"01/08/2025" if exact else "Qualquer dia/08/2025"}
+
+
+def test_a_target_must_be_a_date(spark):
+    with pytest.raises(ValueError):
+        check_periods(spark.createDataFrame([], "CNPJ string, CDA_Competencia string"), "13/2025")

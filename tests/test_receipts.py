@@ -3,12 +3,13 @@ for the tests."""
 
 from __future__ import annotations
 
+import datetime
 import random
 
 from pyspark.sql import functions as F
 
 from fundlens import SENTINEL
-from fundlens.operators.checks import check_month, consolidate_findings, findings_segments
+from fundlens.operators.checks import check_periods, consolidate_findings, findings_segments
 from fundlens.operators.dedup import latest_per_key
 from fundlens.operators.receipts.text import text_receipts
 from fundlens.operators.receipts.whole import balancete_receipts, cda_receipts, whole_receipts
@@ -48,6 +49,29 @@ def test_every_receipt_keeps_its_own_fields(spark):
         assert got == {i + 1: (k.replace(".", "").replace("/", "").replace("-", ""), p, m) for i, (k, p, m) in enumerate(made)}
 
 
+def fields(spark, rows):
+    """The receipts on a sheet given as rows of texts, without where they stand."""
+    cells = [(1, 0, i, c, text) for i, row in enumerate(rows) for c, text in enumerate(row)]
+    raw = spark.createDataFrame(cells, "doc_id long, sheet int, row int, col int, text string")
+    return sorted((tuple(r) for r in whole_receipts(raw).drop("row", "col").collect()), key=lambda r: r[1])
+
+
+def test_receipts_are_read_wherever_they_stand(spark):
+    rows = [row for one in (receipt("11.222.333/0001-81", "SCW1", "07/2025"), receipt("11222333000262", None, "08/2025", status=None),
+                            receipt(None, "3.0", "ago/25")) for row in one]
+    plain = fields(spark, rows)
+    assert [r[2:] for r in plain] == [
+        ("11222333000181", "07/2025", "Ativo", "05/09/2025 10:11:12", "BAL_082025.xml", "FUNDO ALFA", "FI", "SCW1"),
+        ("11222333000262", "08/2025", None, "05/09/2025 10:11:12", "BAL_082025.xml", "FUNDO ALFA", "FI", None),
+        (None, "ago/25", "Ativo", "05/09/2025 10:11:12", "BAL_082025.xml", "FUNDO ALFA", "FI", "3")]
+    assert fields(spark, [(str(i), None, *row) for i, row in enumerate(rows)]) == plain  # row numbers on the left
+    below = [one for label, value in rows for one in ([(label,), (value,)] if label else [(None, value)])]
+    assert fields(spark, below) == plain
+    # Labels side by side, their values in the next row; what follows a missing value is another label.
+    table = [("Protocolo de Confirmação",), ("Status:", "Competência:", "Nº Protocolo"), ("Ativo", None, "SCW5"), ("x", "Participante:", "y")]
+    assert [r[2:] for r in fields(spark, table)] == [(None, None, "Ativo", None, None, "y", None, "SCW5")]
+
+
 def test_cda_fields_and_forms(spark):
     cells = landed(spark, {1: [receipt("CNPJ: 11.222.333/0001-81", "1234567.0", "7/2025"), receipt("11222333000181", "SCW9", "set/25"),
                                receipt("11.222.333/0001-81", None, "07/2025"), receipt(None, "SCW8", "07/2025"),
@@ -80,7 +104,7 @@ def test_findings_are_one_row_per_fund(spark):
     rows = [("11.222.333/0001-81", "ALFA", "01/07/2025", "01/08/2025"), ("11222333000181", "ALFA LTDA", "01/08/2025", "01/06/2025"),
             (None, "BETA", "01/07/2025", "01/08/2025"), (None, "GAMA", "01/07/2025", "01/08/2025")]
     sheet = spark.createDataFrame(rows, "CNPJ string, Nome_do_Fundo string, CDA_Competencia string, Balancete_Competencia string")
-    got = findings_segments(consolidate_findings(check_month(sheet, "08/2025"))).collect()
+    got = findings_segments(consolidate_findings(check_periods(sheet, datetime.date(2025, 8, 1)))).collect()
     assert sorted((r.CNPJ or "", r.segment) for r in got) == [("", "cda_only"), ("", "cda_only"), ("11.222.333/0001-81", "both")]
 
 
