@@ -19,8 +19,8 @@ from fundlens.operators.dedup import first_per_key, with_keys
 from fundlens.operators.joins import attach
 from fundlens.operators.filters import (
     INACTIVE_CODES,
-    has_excluded_name,
     is_inactive_code,
+    mark_excluded,
     registry_scope,
 )
 
@@ -42,11 +42,11 @@ def keyed_ledger(ledger: DataFrame, key_col: str = "CNPJ", columns: Sequence[str
 
 
 def reconcile(registry: DataFrame, ledger: DataFrame, admin: str,
-              registry_names: Sequence[str] = (), ledger_names: Sequence[str] = (),
+              registry_names: DataFrame, ledger_names: DataFrame,
               inactive_codes: Sequence[str] = INACTIVE_CODES,
               status_col: str | None = "Situacao", name_col: str | None = "Nome_do_Fundo",
               link_col: str | None = "Link_do_Drive") -> DataFrame:
-    """The three linked reports in one DataFrame: ``report``, ``CNPJ`` (masked key),
+    """The three linked reports, ``registry_names`` and ``ledger_names`` being excluded, in one DataFrame: ``report``, ``CNPJ`` (masked key),
     ``name`` and ``Drive``."""
     reg = keyed_registry(registry_scope(registry, admin, registry_names), ["Denominacao_Social"]).select(
         "cnpj_num", F.col("Denominacao_Social").alias("_reg_name"))
@@ -62,10 +62,9 @@ def reconcile(registry: DataFrame, ledger: DataFrame, admin: str,
     report = (F.when(F.col("_in_registry") & F.col("_in_ledger"), F.lit("both"))
               .when(F.col("_in_registry"), F.lit("registry_only"))
               .otherwise(F.lit("ledger_only")))
-    drop_ledger_only = (F.coalesce(is_inactive_code(F.col("_status"), inactive_codes), F.lit(False))
-                        | has_excluded_name(F.col("_name"), ledger_names))
-    out = (joined.withColumn("report", report)
-                 .filter(~((F.col("report") == "ledger_only") & drop_ledger_only)))
+    inactive = F.coalesce(is_inactive_code(F.col("_status"), inactive_codes), F.lit(False))
+    marked = mark_excluded(joined.withColumn("report", report), ledger_names, "_name", "_excluded")
+    out = marked.filter(~((F.col("report") == "ledger_only") & (inactive | F.col("_excluded"))))
     name = F.when(F.col("report") == "ledger_only", py_strip(F.col("_name"))).otherwise(F.col("_reg_name"))
     drive = F.when(F.col("report") == "registry_only", F.lit("")).otherwise(F.coalesce(F.col("_link"), F.lit("")))
     return out.select("report", mask_digits(F.col("cnpj_num")).alias("CNPJ"), name.alias("name"),

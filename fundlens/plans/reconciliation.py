@@ -24,13 +24,9 @@ DEFAULT_ADMIN = "ÍRIS ADMINISTRAÇÃO FIDUCIÁRIA DTVM S.A."
 """Administrator whose funds the audit covers by default."""
 
 
-def _literals(spark: SparkSession, data_dir: str, scope: str) -> list[str]:
-    return filters.collect_literals(T.exclusion_literals(spark, data_dir, scope))
-
-
 def registry_scope(spark: SparkSession, data_dir: str, admin: str = DEFAULT_ADMIN) -> DataFrame:
     reg = T.read_table(spark, data_dir, T.REGISTRY)
-    return filters.registry_scope(reg, admin, _literals(spark, data_dir, "registry"))
+    return filters.registry_scope(reg, admin, T.exclusion_literals(spark, data_dir, "registry"))
 
 
 def active_only(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +39,7 @@ def exclude_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exclude_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return filters.exclude_names(T.read_table(spark, data_dir, T.LEDGER),
-                                 _literals(spark, data_dir, "ledger"))
+                                 T.exclusion_literals(spark, data_dir, "ledger"))
 
 
 def first_ledger_row_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +50,8 @@ def reconciled(spark: SparkSession, data_dir: str, admin: str = DEFAULT_ADMIN) -
     """``report`` (``both``/``registry_only``/``ledger_only``), ``CNPJ``, ``name``, ``Drive``."""
     return R.reconcile(
         T.read_table(spark, data_dir, T.REGISTRY), T.read_table(spark, data_dir, T.LEDGER), admin,
-        registry_names=_literals(spark, data_dir, "registry"),
-        ledger_names=_literals(spark, data_dir, "ledger"))
+        registry_names=T.exclusion_literals(spark, data_dir, "registry"),
+        ledger_names=T.exclusion_literals(spark, data_dir, "ledger"))
 
 
 def reconcile_counts(spark: SparkSession, data_dir: str, admin: str = DEFAULT_ADMIN) -> DataFrame:
@@ -87,7 +83,7 @@ def gfi_report(spark: SparkSession, data_dir: str, admin: str = DEFAULT_ADMIN,
     kept. Columns: ``CNPJ`` (masked), ``Nome do fundo``, ``Número de Protocolo (GFI)`` (the
     registry's GFI value; the sentinel only when the registry has no GFI column)."""
     reg = T.read_table(spark, data_dir, T.REGISTRY)
-    scoped = filters.registry_scope(reg, admin, _literals(spark, data_dir, "registry"), types)
+    scoped = filters.registry_scope(reg, admin, T.exclusion_literals(spark, data_dir, "registry"), types)
     gfi = F.col("GFI") if "GFI" in reg.columns else F.lit("Não possui")
     keyed = first_per_key(
         scoped.select(cnpj_num_strict(F.col("CNPJ_Fundo")).alias("cnpj_num"), "_ord",
@@ -162,7 +158,7 @@ def reconcile_ledgers(spark: SparkSession, data_dir: str, admin: str = DEFAULT_A
     """The reconciliation of the registry with each control ledger on its own, whatever the
     ledger's headers: the reports of ``reconcile_funds`` with the ledger's name as ``source``."""
     registry = T.read_table(spark, data_dir, T.REGISTRY)
-    names = _literals(spark, data_dir, "registry"), _literals(spark, data_dir, "ledger")
+    names = T.exclusion_literals(spark, data_dir, "registry"), T.exclusion_literals(spark, data_dir, "ledger")
     parts = []
     for table in (T.LEDGER, T.DESK_LEDGER):
         ledger = T.read_table(spark, data_dir, table)

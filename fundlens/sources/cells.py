@@ -54,6 +54,27 @@ def land_cells(cells: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> Data
     return numbered.select(*LANDED_COLUMNS)
 
 
+def write_by_document(cells: DataFrame, path: str) -> None:
+    """Write cells as Parquet at ``path``, replacing what is there, so that each file covers a range of
+    documents: ``cells_of`` then opens only the files that can hold what it looks for. A very large
+    document is spread over several files."""
+    (cells.repartitionByRange("doc_id", "sheet", "row").sortWithinPartitions("doc_id", "sheet", "row", "col")
+     .write.mode("overwrite").parquet(path))
+
+
+FEW_DOCUMENTS = 1000
+
+
+def cells_of(cells: DataFrame, docs: DataFrame) -> DataFrame:
+    """The cells of the documents in ``docs`` (``doc_id``). Their ids, or the range of them when there are many, go
+    to the scan, which skips every file and row group without any."""
+    listed = [r[0] for r in docs.select("doc_id").distinct().limit(FEW_DOCUMENTS + 1).collect()]
+    if len(listed) <= FEW_DOCUMENTS:
+        return cells.filter(F.col("doc_id").isin(listed))
+    first, last = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
+    return cells.filter(F.col("doc_id").between(first, last)).join(docs, "doc_id", "left_semi")
+
+
 def write_landed_cells(cells: DataFrame, path: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> None:
     """Land ``cells`` and write them as Parquet at ``path``, replacing what is there."""
     (land_cells(cells, rows_per_bucket)

@@ -126,3 +126,14 @@ def test_text_receipts_blocks_do_not_change_results(spark):
     assert base and all(r[3] != "" for r in base)
     offsets = F.col("offset")
     assert text_receipts(df, block_size=600).filter(offsets < 0).count() == 0
+
+
+def test_text_receipts_take_the_nearest_fields(spark):
+    gap = "-" * 700
+    text = (f"Status: Processado\nCompetência: 08/2025\nCNPJ: 11.222.333/0001-81\nNº Protocolo: SCW1234567\n{gap}"
+            f"Competência: 07/2025 CNPJ: 11.222.333/0002-62 Protocolo ausente{gap}{gap}Nº Protocolo: 7654321"
+            f"{gap}CNPJ: 11.222.333/0001-81 Protocolo: 999999{gap}CNPJ: 11222333000343")
+    pages = spark.createDataFrame([(1, 0, text[:900]), (1, 1, text[901:]), (2, 0, None)], "doc_id long, page int, text string")
+    assert text[900] == "-"
+    got = sorted(tuple(r)[1:2] + tuple(r)[3:] for r in text_receipts(pages).collect())
+    assert got == [("11.222.333/0001-81", "1234567", "08/2025", "Processado"), ("11.222.333/0002-62", "", "07/2025", "")]
