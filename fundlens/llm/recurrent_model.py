@@ -151,6 +151,15 @@ class Network:
             flat = np.random.default_rng(7).normal(0, 0.1, sizes[-1])
         self.flat = np.array(flat, np.float32)
         self.weights = [w.reshape(s) for w, s in zip(np.split(self.flat, sizes[:-1]), shapes)]
+        self.room: dict[str, np.ndarray] = {}
+
+    def space(self, name: str, *shape: int) -> np.ndarray:
+        """An array for passing results, with whatever it held before. Large arrays made anew for every
+        window would cost more than what is computed in them."""
+        size = int(np.prod(shape))
+        if name not in self.room or self.room[name].size < size:
+            self.room[name] = np.empty(size, np.float32)
+        return self.room[name][:size].reshape(shape)
 
     def step(self, before: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
         table, recurrence, _, _ = self.weights
@@ -180,12 +189,12 @@ class Network:
             nxt, *parts = self.step(before, h)
             kept.append((h, *parts))
             h = nxt
-        starts = np.concatenate([k[0] for k in kept])
-        states = np.concatenate([starts[len(h):], h])
+        reached = np.concatenate([*[k[0] for k in kept], h], out=self.space("states", h.shape[0] * (len(x) + 1), HIDDEN))
+        starts, states = reached[:-len(h)], reached[len(h):]
         goal = y.ravel()
         live = goal >= 0
         grads = [np.zeros_like(w) for w in self.weights]
-        back = np.empty_like(states)
+        back = self.space("back", *states.shape)
         for start in range(0, len(goal), BLOCK):
             part = slice(start, start + BLOCK)
             # The error is the probabilities less 1 at the goal, over the number of words. It is kept times
@@ -199,8 +208,8 @@ class Network:
             grads[3] += share @ error
             back[part] = error @ output.T * share[:, None]
         back = back.reshape(len(x), *h.shape)
-        inner = np.empty((*x.shape, 3 * HIDDEN), h.dtype)  # the error at the gates and the new state
-        recurrent = np.empty_like(inner)  # the same where the state before enters
+        inner = self.space("inner", *x.shape, 3 * HIDDEN)  # the error at the gates and the new state
+        recurrent = self.space("recurrent", *x.shape, 3 * HIDDEN)  # the same where the state before enters
         after = np.zeros_like(h)
         for t in range(len(x) - 1, -1, -1):
             was, keep, reset, new, u = kept[t]
@@ -216,7 +225,8 @@ class Network:
         grads[1] = starts.T @ recurrent.reshape(x.size, -1)
         order = np.argsort(x.ravel().astype(np.uint8), kind="stable")
         seen, first = np.unique(x.ravel()[order], return_index=True)
-        grads[0][seen] = np.add.reduceat(inner.reshape(x.size, -1)[order], first)
+        by_class = np.take(inner.reshape(x.size, -1), order, axis=0, out=self.space("by class", x.size, 3 * HIDDEN), mode="clip")
+        grads[0][seen] = np.add.reduceat(by_class, first)
         return np.concatenate([g.ravel() for g in grads]), h
 
     def train(self, documents: Iterable[np.ndarray], rate: float) -> int:
