@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fundlens.functions.keys import cnpj_num, cnpj_num_strict, mask_digits
 from fundlens.functions.text import fold
 from fundlens.operators import conform, filters, reconcile as R
-from fundlens.operators.dedup import duplicate_keys, first_per_key, with_keys
+from fundlens.operators.dedup import duplicate_keys, first_per_key
 from fundlens.operators.joins import attach
 from fundlens.plans.cleaning import KEY_SOURCES, key_quarantine_rows, written_keys
 from fundlens.session import folder_tag, output_path
