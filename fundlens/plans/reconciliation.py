@@ -17,6 +17,7 @@ from fundlens.operators.dedup import duplicate_keys, first_per_key
 from fundlens.operators.joins import attach
 from fundlens.plans.cleaning import KEY_SOURCES, key_quarantine_rows, written_keys
 from fundlens.session import folder_tag, output_path
+from fundlens.sinks.published import publish
 from fundlens.sinks.reports import write_reports, write_table
 from fundlens.sources import tables as T
 
@@ -59,9 +60,12 @@ def reconcile_counts(spark: SparkSession, data_dir: str, admin: str = DEFAULT_AD
 
 
 def reconcile_funds(spark: SparkSession, data_dir: str, admin: str = DEFAULT_ADMIN) -> DataFrame:
-    """Compare registry and ledger and write the three reports as one table under the shared folder,
-    replacing earlier ones; returns what was written."""
-    return write_table(reconciled(spark, data_dir, admin), output_path(spark, "reconciled", folder_tag(data_dir)))
+    """Compare registry and ledger and publish the three reports as one table under the shared folder;
+    returns what was written. The reports of the run before stay readable until the next one."""
+    reports = reconciled(spark, data_dir, admin)
+    folder = publish(spark, output_path(spark, "reconciled", folder_tag(data_dir)),
+                     lambda path: reports.write.mode("overwrite").parquet(path))
+    return spark.read.parquet(folder)
 
 
 def report_export(spark: SparkSession, data_dir: str, admin: str = DEFAULT_ADMIN) -> DataFrame:
