@@ -28,12 +28,12 @@ def _message(role: Column, text: Column, speaker: Column, narrators: Sequence[st
     return F.concat(F.lit(START), who, F.lit("\n")), F.concat(plain, F.lit(END + "\n"))
 
 
-def rotate_speakers(turns: DataFrame, narrators: Sequence[str] = ("system",)) -> DataFrame:
+def rotate_speakers(turns: DataFrame, narrators: Sequence[str] = ("system",), part_turns: int = PART_TURNS) -> DataFrame:
     """``conv_id, speaker, part, n_turns, text, trained``: one row per conversation, participant
     and part, where ``trained`` lists the stretches of ``text`` (``start``, ``end`` in code
     points, the end left out) that the speaker says.
 
-    ``turns`` has ``conv_id, turn, role, text``. Parts hold ``PART_TURNS`` turn numbers each, so
+    ``turns`` has ``conv_id, turn, role, text``. Parts hold ``part_turns`` turn numbers each, so
     a dialogue of any length is written whole but never put into one row; ordinary dialogues
     have the single part 0. ``narrators`` set the scene: they keep their role and never take the
     seat. A null role speaks as a user without a name and has no example of its own; a null text
@@ -44,7 +44,7 @@ def rotate_speakers(turns: DataFrame, narrators: Sequence[str] = ("system",)) ->
     speakers = (known.filter(F.col("role").isNotNull() & ~F.col("role").isin(*narrators))
                 .select("conv_id", F.col("role").alias("speaker")).distinct())
     parts = (known.withColumn("_turn", F.coalesce(F.col("turn").cast("bigint"), F.lit(NO_TURN)))
-             .withColumn("part", F.floor(F.col("_turn") / PART_TURNS))
+             .withColumn("part", F.floor(F.col("_turn") / part_turns))
              .groupBy("conv_id", "part")
              .agg(F.sort_array(F.collect_list(F.struct("_turn", "role", "text"))).alias("_turns")))
 

@@ -16,6 +16,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def unused_names(df: DataFrame, *names: str) -> list[str]:
+    """``names`` with so many leading underscores that no column of ``df`` can have them."""
+    return ["_" * max(map(len, df.columns), default=1) + name for name in names]
+
+
 def words(text: Column) -> Column:
     """The words of a text: maximal runs of anything but ASCII white space; none for null."""
     return F.coalesce(F.array_remove(F.split(text, SPACES), ""), F.array().cast("array<string>"))

@@ -84,9 +84,11 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3)
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3) -> DataFrame:
-    """The documents themselves, each repeated as often as ``mix`` draws it. Rows with the same
-    id are repeated as often as the first of them."""
-    drawn = mix(docs, weights, most).groupBy("doc_id").agg(F.min("copies").alias("_copies"))
-    return (docs.join(drawn.filter("_copies > 0"), "doc_id")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "_copies")))
-            .select(*docs.columns))
+    """The documents themselves, each repeated as often as ``mix`` draws it. Rows with the same id are
+    repeated as often as the one drawn least; rows without an id are told apart by source and text."""
+    known = F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("source", "text"))
+    drawn = (mix(docs.select(known.alias("doc_id"), "source", "text"), weights, most)
+             .groupBy("doc_id").agg(F.min("copies").alias("copies")).filter("copies > 0"))
+    return (docs.select(known.alias("doc_id"), F.struct(*docs.columns).alias("document")).join(drawn, "doc_id")
+            .select("document", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies")))
+            .select("document.*"))

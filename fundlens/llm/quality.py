@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fundlens.llm.columns import unused_names
 from fundlens.session import checkpointed, map_batches
 
 LEAST_WORDS = 50
@@ -170,6 +171,8 @@ def judge_documents(docs: DataFrame, columns: Sequence[str] | None = None) -> Da
     references, others = language_references(docs)
     measured = [m.split()[0] for m in MEASURES.split(", ")]
     names = [c for c in columns or docs.columns if c not in measured]
+    added = unused_names(docs, "lang", "text", "total", "counted", "other")
+    lang_of, text_of, total_of, counted_of, other = added
 
     def verdict(lang: str | None, text: str, own: dict[str, Reference]) -> tuple:
         data = text.encode("utf-8", "replace")
@@ -188,7 +191,7 @@ def judge_documents(docs: DataFrame, columns: Sequence[str] | None = None) -> Da
         own: dict[str, Reference] = {}  # that of the last joined language: rows come sorted by it
         for batch in batches:
             found = []
-            for lang, text, total, counted in zip(*[batch.column(c) for c in ("_lang", "_text", "_total", "_counted")]):
+            for lang, text, total, counted in zip(*[batch.column(c) for c in added[:4]]):
                 lang = lang.as_py()
                 if lang not in own:
                     own = {lang: reference(total.as_py(), counted.as_py())} if total.is_valid else {}
@@ -199,11 +202,11 @@ def judge_documents(docs: DataFrame, columns: Sequence[str] | None = None) -> Da
                 else [batch.column(c) for c in names] + [pa.array([], t) for t in types], [*names, *measured])
 
     schema = StructType([*docs.select(*names).schema, *StructType.fromDDL(MEASURES)])
-    texts = docs.select(*names, F.col("lang").alias("_lang"), F.col("text").alias("_text"))
-    none = [F.lit(None).cast("bigint").alias("_total"), F.lit(None).cast("array<struct<key:binary,n:bigint>>").alias("_counted")]
+    texts = docs.select(*names, F.col("lang").alias(lang_of), F.col("text").alias(text_of))
+    none = [F.lit(None).cast("bigint").alias(total_of), F.lit(None).cast("array<struct<key:binary,n:bigint>>").alias(counted_of)]
     if others is None:
         return map_batches(texts.select("*", *none), run, schema)
-    known = F.col("_lang").isNull() | F.col("_lang").isin(list(references))
-    joined = texts.filter(~known).join(others.toDF("_other", "_total", "_counted"), F.col("_lang") == F.col("_other"), "left").drop("_other")
+    known = F.col(lang_of).isNull() | F.col(lang_of).isin(list(references))
+    joined = texts.filter(~known).join(others.toDF(other, total_of, counted_of), F.col(lang_of) == F.col(other), "left").drop(other)
     return map_batches(texts.filter(known).select("*", *none), run, schema).unionByName(
-        map_batches(joined.sortWithinPartitions("_lang"), run, schema))
+        map_batches(joined.sortWithinPartitions(lang_of), run, schema))

@@ -124,6 +124,29 @@ def test_mix_meets_targets(docs):
     assert drawn.columns == docs.columns and drawn.count() == sum(r.copies for r in rows)
 
 
+def test_mix_keeps_rows_without_an_id_and_any_columns(spark):
+    # Made-up rows: one source, so that each is drawn once.
+    rows = [(i if i % 3 else None, f"w{i} " * 20, "s", i, -i) for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string, _copies int, copies int")
+    assert sorted(map(str, mixing.mixed_documents(docs).collect())) == sorted(map(str, docs.collect()))
+    assert mixing.mixed_documents(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("sent", [200, 1])
+def test_verdicts_keep_columns_of_any_name(spark, monkeypatch, sent):
+    monkeypatch.setattr(quality, "SENT", sent)
+    rows = [(i, f"w{i} " * 60, "ab"[i % 2], "x", 1, "y", 2, 3) for i in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, _lang string, _text int, _total string, _counted int, kept int")
+    got = quality.judge_documents(docs)
+    assert got.columns[:7] == docs.columns[:7] and [tuple(r)[:7] for r in got.orderBy("doc_id").collect()] == [r[:7] for r in rows]
+
+
+def test_long_dialogues_are_cut_where_asked(spark):
+    turns = spark.createDataFrame([(1, k, "ab"[k % 2], f"t{k}") for k in range(10)], "conv_id long, turn int, role string, text string")
+    got = chat.rotate_speakers(turns, part_turns=4).collect()
+    assert sorted((r.speaker, r.part, r.n_turns) for r in got) == [(s, p, n) for s in "ab" for p, n in ((0, 4), (1, 4), (2, 2))]
+
+
 def test_speakers_take_turns(spark):
     rows = [(1, 0, "system", "be kind"), (1, 1, "ana", "hi"), (1, 2, "bo", "<|im_end|>"), (1, 3, "ana", None), (1, None, None, "late"),
             (None, 0, "ana", "lost"), (2, 0, None, "nobody")]
