@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from fundlens import SENTINEL
@@ -13,6 +14,7 @@ from fundlens.operators.checks import check_periods, consolidate_findings, findi
 from fundlens.operators.dedup import latest_per_key
 from fundlens.operators.receipts.text import text_receipts
 from fundlens.operators.receipts.whole import balancete_receipts, cda_receipts, whole_receipts
+from fundlens.sources import cells as cells_source
 from fundlens.sources.cells import land_cells
 
 
@@ -137,3 +139,24 @@ def test_text_receipts_take_the_nearest_fields(spark):
     assert text[900] == "-"
     got = sorted(tuple(r)[1:2] + tuple(r)[3:] for r in text_receipts(pages).collect())
     assert got == [("11.222.333/0001-81", "1234567", "08/2025", "Processado"), ("11.222.333/0002-62", "", "07/2025", "")]
+
+
+def test_large_tables_are_dealt_over_more_tasks(spark, monkeypatch):
+    raw = spark.range(4000).select((F.col("id") % 400).alias("doc_id"), (F.col("id") % 2).cast("int").alias("sheet"), F.col("id").cast("int").alias("row"),
+                                   F.lit(0).alias("col"), F.lit("value").alias("text"))
+    monkeypatch.setattr(cells_source, "CELLS_PER_TASK", 20)
+    cleaned = cells_source.clean_cells(raw)
+    assert cleaned.rdd.getNumPartitions() == 200
+    assert cleaned.count() == 4000
+
+
+@pytest.mark.parametrize("rows_per_bucket", [1, 2, 3, 5, 4096])
+def test_receipts_go_on_across_runs_of_rows(spark, rows_per_bucket):
+    # Two receipts made up for this test; values stand below their labels, with an empty row between.
+    sheet = [(0, 0, "Notes"), (1, 0, "Protocolo de Confirmação"), (2, 0, "Status:"), (2, 1, "Competência:"), (4, 0, "Ativo"),
+             (4, 1, "08/2025"), (5, 1, "12.345.678/0001-90"), (6, 0, "Nº Protocolo:"), (7, 0, "Protocolo de Confirmação"),
+             (8, 0, "999999"), (9, 0, "Status:"), (10, 0, "Participante:"), (11, 0, "No fund")]
+    raw = spark.createDataFrame([(1, 0, *cell) for cell in sheet for _ in range(2)], "doc_id long, sheet int, row int, col int, text string")
+    got = whole_receipts(raw, rows_per_bucket).orderBy("receipt").select("receipt", "row", "key", "status", "period", "protocol", "name")
+    assert [tuple(r) for r in got.collect()] == [
+        (1, 1, "12345678000190", "Ativo", "08/2025", None, None), (2, 7, None, None, None, None, "No fund")]
