@@ -117,7 +117,7 @@ def receipt_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     doesn't pass for a missing filing. Files known only by their cells or pages are listed too."""
     none, no_text = F.lit(0).cast("bigint"), F.lit(None).cast("string")
     files = T.read_table(spark, data_dir, T.RECEIPT_FILES).select("doc_id", "file_name", "origin", none.alias("found"), none.alias("usable"), F.lit(False).alias("content"))
-    contents = [T.read_table(spark, data_dir, table).select("doc_id", no_text.alias("file_name"), no_text.alias("origin"), none.alias("found"), none.alias("usable"), F.lit(True).alias("content"))
+    contents = [T.read_table(spark, data_dir, table).select("doc_id", no_text.alias("file_name"), no_text.alias("origin"), none.alias("found"), none.alias("usable"), F.lit(True).alias("content")).distinct()
                 for table in (T.RECEIPT_CELLS, T.RECEIPT_PAGES)]
     receipts = received(spark, data_dir).select("doc_id", no_text.alias("file_name"), no_text.alias("origin"), (none + 1).alias("found"),
                                                 F.col("complete").cast("bigint").alias("usable"), F.lit(True).alias("content"))
