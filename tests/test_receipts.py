@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundlens import SENTINEL
+from fundlens.functions.periods import find_period_loose
+from fundlens.functions.times import parse_time
 from fundlens.operators.checks import check_periods, consolidate_findings, findings_segments
 from fundlens.operators.dedup import latest_per_key
 from fundlens.operators.receipts.text import text_receipts
@@ -160,3 +162,28 @@ def test_receipts_go_on_across_runs_of_rows(spark, rows_per_bucket):
     got = whole_receipts(raw, rows_per_bucket).orderBy("receipt").select("receipt", "row", "key", "status", "period", "protocol", "name")
     assert [tuple(r) for r in got.collect()] == [
         (1, 1, "12345678000190", "Ativo", "08/2025", None, None), (2, 7, None, None, None, None, "No fund")]
+
+
+def test_cells_are_not_compared_by_windows(spark):
+    """Sorting and windows over all cells cost more than all other work on them."""
+    cells = spark.createDataFrame([(1, 0, 0, 0, "Protocolo de Confirmação")], "doc_id long, sheet int, row int, col int, text string")
+    assert "lead(" not in whole_receipts(cells)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_receipts_are_the_same_however_rows_are_dealt(spark):
+    rows = [row for i in range(6) for row in receipt(f"11.222.{i:03d}/0001-81", f"SCW{i}", f"{i + 1:02d}/2024")]
+    apart = [one for label, value in rows for one in ([(label,), (value,)] if label else [(None,), (value,)])]  # values below labels
+    cells = [(d, 0, i, c, text) for d in (1, 2) for i, row in enumerate(apart) for c, text in enumerate(row)]
+    raw = spark.createDataFrame(cells + cells[::3], "doc_id long, sheet int, row int, col int, text string")
+    whole = sorted(map(tuple, whole_receipts(raw).collect()))
+    assert [r[:2] for r in whole] == [(d, i) for d in (1, 2) for i in range(1, 7)] and whole[1][4] == "11222001000181"
+    for rows_per_bucket in (1, 2, 7):
+        assert sorted(map(tuple, whole_receipts(raw, rows_per_bucket).collect())) == whole
+
+
+def test_usual_times_and_periods_read_like_all_others(spark):
+    texts = [("05/09/2025 10:11:12",), (" 05/09/2025 10:11:12",), ("31/02/2025 10:11:12",), ("05/09/2025 25:11:12",), (None,)]
+    got = [str(r[0]) for r in spark.createDataFrame(texts, "t string").select(parse_time(F.col("t"))).collect()]
+    assert got == ["2025-09-05 10:11:12"] * 2 + ["None"] * 3
+    periods = spark.createDataFrame([("07/2025",), (" 07/2025",), ("13/2025",), ("07/0025",), (None,)], "t string")
+    assert [r[0] for r in periods.select(find_period_loose(F.col("t"))).collect()] == ["07/2025", "07/2025", None, "07/25", None]
