@@ -69,8 +69,9 @@ def filing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days after the end of the month each administrator's funds first filed, by filing kind
     and month; filings without a time are left out. Funds that the registry lacks have no administrator."""
     month_end = F.last_day(F.to_date("month", "MM/yyyy"))
-    filings = by_month(received(spark, data_dir)).filter("first_time is not null").select(
-        cnpj_num(F.col("CNPJ")).alias("cnpj_num"), "origin", "month", F.datediff(F.to_date("first_time"), month_end).alias("days"))
+    # Kept, as ``attach`` looks at its rows twice.
+    filings = checkpointed(by_month(received(spark, data_dir)).filter("first_time is not null").select(
+        cnpj_num(F.col("CNPJ")).alias("cnpj_num"), "origin", "month", F.datediff(F.to_date("first_time"), month_end).alias("days")))
     registry = keyed_registry(T.read_table(spark, data_dir, T.REGISTRY), ["Administrador"])
     return (attach(filings, registry, ["cnpj_num"])
             .groupBy(F.col("Administrador").alias("administrator"), "origin", "month")
