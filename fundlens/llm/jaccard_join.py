@@ -3,9 +3,10 @@
 Two sets of sizes m and n have a Jaccard similarity of at least 3/4 only if they share at least
 3/7 of m + n shingles. Three facts narrow the search without losing a pair:
 
-1. Order all shingles by hash. Sets that are alike share one among the first quarter (plus one) of
-   either, so only documents with such a *key* in common are compared. Equal sets are compared
-   once, as one class.
+1. Order all shingles, those that many documents hold last, the others by hash. Sets that are alike
+   share one among the first quarter (plus one) of either, so only documents with such a *key* in
+   common are compared. A phrase found in every tenth document hardly ever becomes a key. Equal sets
+   are compared once, as one class.
 2. Hash the shingles into ``GROUPS`` groups and count. The overlap of two sets is at most the sum
    of the smaller counts. The count vectors of a key's documents form an R-tree, whose boxes
    bound that sum for all documents below, so most pairs are ruled out many at a time.
@@ -37,6 +38,11 @@ counts of unrelated sets look alike. ``FINE_GROUPS`` is a multiple of ``GROUPS``
 LEAF = 32
 TILE = 4096
 """Documents of one key or block that a single task compares with each other."""
+COUNTED = 1 << 22
+"""Shingles that a task counts at once, those of some thousand documents."""
+COMMON = 1 << 17
+"""How many of the most common shingles are told apart by their number. Any order finds every link; this
+bounds what each task has to know."""
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -58,8 +64,12 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(run ^ run >> np.uint64(29))
 
 
-def keys(s: np.ndarray) -> np.ndarray:
-    """The shingles of which a similar set must share one: all but the last 3/4, plus one."""
+def keys(s: np.ndarray, common: np.ndarray, held: np.ndarray) -> np.ndarray:
+    """The shingles of which a similar set must share one: all but the last 3/4, plus one. ``common`` are
+    shingles, sorted, that come last, in the order of how many documents ``held`` them."""
+    if len(common):
+        at = np.minimum(np.searchsorted(common, s), len(common) - 1)
+        s = s[np.argsort(np.where(common[at] == s, held[at], 0), kind="stable")]
     return s[:len(s) - -(-3 * len(s) // 4) + 1]
 
 
@@ -204,8 +214,33 @@ def _similar(rows: list[dict]) -> Iterator[tuple[int, int]]:
             yield rows[i]["node"], rows[j]["node"]
 
 
+def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most common shingles of all texts, sorted, and about how many documents hold each. Every text is
+    counted; a shingle found only once to three times among some thousand documents isn't common there."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
+            found, n = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.empty(0, np.uint64), np.empty(0, np.int64))
+            return pa.RecordBatch.from_arrays([pa.array(found[n > 3].view(np.int64)), pa.array(n[n > 3])], ["key", "n"])
+        sets, size = [], 0
+        for batch in batches:
+            for text in batch.column(0):
+                sets.append(shingles(text.as_py()))
+                size += len(sets[-1])
+                if size >= COUNTED:
+                    yield counted(sets)
+                    sets, size = [], 0
+        yield counted(sets)
+    counts = map_batches(docs.select("text"), run, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    most = counts.orderBy(F.desc("n"), "key").limit(COMMON).toArrow()
+    common, held = most["key"].to_numpy().view(np.uint64), most["n"].to_numpy()
+    order = np.argsort(common)
+    return common[order], held[order]
+
+
 def _summaries(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, digest, keys, counts`` of every row."""
+    common, held = common_shingles(docs)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 1024):
@@ -214,7 +249,7 @@ def _summaries(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     part.column(0), pa.array(map(len, sets), pa.int64()),
                     pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                    pa.array([keys(s).view(np.int64) for s in sets], pa.list_(pa.int64())),
+                    pa.array([keys(s, common, held).view(np.int64) for s in sets], pa.list_(pa.int64())),
                     pa.array([packed_counts(s) for s in sets], pa.binary())],
                     ["doc_id", "n_shingles", "digest", "keys", "counts"])
     return map_batches(docs.select(F.col("doc_id").cast("bigint"), "text"), run,

@@ -58,6 +58,17 @@ def test_long_documents_are_linked_by_what_they_share(spark):
     assert {r.doc_id: r.component_id for r in jaccard_join.link_documents(rows).collect()} == {0: 0, 1: 0, 2: 2, 3: 3}
 
 
+def test_a_passage_in_every_document_is_no_reason_to_compare_them(spark):
+    # Made-up words: 30 texts of their own around one passage.
+    rng = np.random.default_rng(3)
+    passage = " ".join(f"common{k}" for k in range(60))
+    own = [[f"w{k}" for k in rng.integers(0, 10 ** 6, 200)] for _ in range(30)]
+    rows = spark.createDataFrame([(i, " ".join([*w[:100], passage, *w[100:]])) for i, w in enumerate(own)], "doc_id long, text string").coalesce(1)
+    keys = [k for r in jaccard_join._summaries(rows).collect() for k in r["keys"]]
+    assert len(keys) == len(set(keys)) > 30 * 60
+    assert all(r.component_id == r.doc_id for r in jaccard_join.link_documents(rows).collect())
+
+
 def test_samples_are_the_first_by_hash(spark):
     docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("a"), (F.col("id") % 50).cast("int")).alias("text"))
     first = docs.filter("length(text) <= 40").orderBy(F.xxhash64("doc_id")).limit(100).collect()
