@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from fundlens.functions.times import parse_time
 from fundlens.operators.checks import check_periods, consolidate_findings, findings_segments
 from fundlens.operators.dedup import latest_per_key
 from fundlens.operators.receipts.text import text_receipts
+from fundlens.operators.receipts import whole
 from fundlens.operators.receipts.whole import balancete_receipts, cda_receipts, whole_receipts
 from fundlens.sources import cells as cells_source
 from fundlens.sources.cells import land_cells
@@ -170,6 +172,12 @@ def test_cells_are_not_compared_by_windows(spark):
     assert "lead(" not in whole_receipts(cells)._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_only_the_last_receipt_of_a_run_of_rows_waits_for_more():
+    cells = pa.table({"doc_id": [1] * 6, "row": list(range(6)), "col": [0] * 6, "text": ["Protocolo de Confirmação", "12.345.678/0001-90"] * 3})
+    read = whole._read_parts(cells, 4096).select(["local", "key", "part"]).to_pylist()
+    assert [(r["local"], r["key"], r["part"] is None) for r in read] == [(i, "12345678000190", i < 3) for i in (1, 2, 3)]
+
+
 def test_receipts_are_the_same_however_rows_are_dealt(spark):
     rows = [row for i in range(6) for row in receipt(f"11.222.{i:03d}/0001-81", f"SCW{i}", f"{i + 1:02d}/2024")]
     apart = [one for label, value in rows for one in ([(label,), (value,)] if label else [(None,), (value,)])]  # values below labels
