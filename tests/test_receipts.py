@@ -172,6 +172,31 @@ def test_cells_are_not_compared_by_windows(spark):
     assert "lead(" not in whole_receipts(cells)._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_cells_are_sent_to_python_without_adding_up_their_bytes(spark, monkeypatch):
+    """Spark adds up a batch's size at every row if that is limited, which takes longer than sending a cell."""
+    limit, seen = "spark.sql.execution.arrow.maxBytesPerBatch", []
+    monkeypatch.setattr(whole, "stored", lambda found: seen.append(spark.conf.get(limit, None)) or found)
+    cells = spark.createDataFrame([(1, 0, 0, 0, "Protocolo de Confirmação")], "doc_id long, sheet int, row int, col int, text string")
+    whole_receipts(cells)
+    assert seen == ["2147483647"] and spark.conf.get(limit, None) is None
+    spark.conf.set(limit, "1000000")
+    try:
+        whole_receipts(cells)
+        assert seen[1:] == ["1000000"] == [spark.conf.get(limit)]
+    finally:
+        spark.conf.unset(limit)
+
+
+def test_cells_with_several_texts_in_one_place_are_read_alike_in_any_order():
+    # Ids and labels made up for this test.
+    cells = [(1, 0, 0, "Protocolo de Confirmação"), (1, 1, 0, " Status:"), (1, 1, 1, "B"), (1, 1, 1, "A"), (1, 2, 0, "x12345678000190"),
+             (1, 2, 0, "CNPJ 12345678000271."), (1, 2, 0, "123456780003520"), (1, 3, 0, "N\u00ba Protocolo"), (1, 3, 1, "7.0\u3000")]
+    for order in (cells, cells[::-1]):
+        table = pa.table(dict(zip(("doc_id", "row", "col", "text"), map(list, zip(*order)))))
+        (read,) = whole._read_parts(table, 4096).select(["key", "status", "protocol"]).to_pylist()
+        assert read == {"key": "12345678000271", "status": "A", "protocol": "7"}
+
+
 def test_only_the_last_receipt_of_a_run_of_rows_waits_for_more():
     cells = pa.table({"doc_id": [1] * 6, "row": list(range(6)), "col": [0] * 6, "text": ["Protocolo de Confirmação", "12.345.678/0001-90"] * 3})
     read = whole._read_parts(cells, 4096).select(["local", "key", "part"]).to_pylist()
