@@ -134,6 +134,12 @@ def test_text_receipts_blocks_do_not_change_results(spark):
     assert text_receipts(df, block_size=600).filter(offsets < 0).count() == 0
 
 
+def test_texts_are_split_once_for_all_keys(spark):
+    pages = spark.createDataFrame([(1, 0, "11.222.333/0001-81")], "doc_id long, page int, text string")
+    plan = text_receipts(pages)._jdf.queryExecution().optimizedPlan().toString()
+    assert "split(" in plan and "slice(split(" not in plan
+
+
 def test_text_receipts_take_the_nearest_fields(spark):
     gap = "-" * 700
     text = (f"Status: Processado\nCompetência: 08/2025\nCNPJ: 11.222.333/0001-81\nNº Protocolo: SCW1234567\n{gap}"
