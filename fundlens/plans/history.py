@@ -14,7 +14,7 @@ from fundlens.operators.receipts.text import text_receipts
 from fundlens.operators.receipts.whole import month_of, whole_receipts
 from fundlens.operators.reconcile import keyed_registry
 from fundlens.plans.reconciliation import DEFAULT_ADMIN, reconciled
-from fundlens.session import checkpointed, folder_tag, output_path
+from fundlens.session import checkpointed, folder_tag, output_path, stored
 from fundlens.sources import tables as T
 
 
@@ -31,8 +31,9 @@ def received(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("Balancete_Status").alias("status"))
     origins = T.read_table(spark, data_dir, T.RECEIPT_FILES).select("doc_id", "origin")
     complete = F.col("CNPJ").isNotNull() & F.col("origin").isNotNull() & F.col("month").isNotNull()
+    # Exploded, a month is read once per receipt; as a plain column it would be read again by every filter on it.
     return (sheets.unionByName(texts).join(origins, "doc_id", "left")
-            .withColumn("month", month_of(F.col("period"))).withColumn("complete", complete))
+            .select("*", F.explode(F.array(month_of(F.col("period")))).alias("month")).withColumn("complete", complete))
 
 
 def by_month(receipts: DataFrame) -> DataFrame:
@@ -100,8 +101,8 @@ def unproven_filings(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_filings(spark: SparkSession, data_dir: str, admin: str = DEFAULT_ADMIN) -> DataFrame:
     """For every month with any receipt, the funds in both registry and ledger that lack a CDA or
     Balancete receipt for it."""
-    filings = checkpointed(by_month(received(spark, data_dir)).filter(F.col("origin").isin("CDA", "BALANCETE"))
-                           .select("CNPJ", "origin", "month"))
+    filings = stored(by_month(received(spark, data_dir)).filter(F.col("origin").isin("CDA", "BALANCETE"))
+                     .select("CNPJ", "origin", "month"))
     months = [r["month"] for r in filings.select("month").distinct().collect()]  # as many as the calendar has
     held = filings.groupBy("CNPJ").agg(*[F.collect_set(F.when(F.col("origin") == o, F.col("month"))).alias(o) for o in ("CDA", "BALANCETE")])
     funds = reconciled(spark, data_dir, admin).filter("report = 'both'").select("CNPJ", "name", "Drive")

@@ -104,6 +104,11 @@ def test_gaps_fill_the_span_of_each_fund(spark, filings):
     assert all(len(months) == max(months) - min(months) + 1 for months in held.values())
 
 
+def test_the_month_of_a_receipt_is_read_once(spark, small_dir):
+    plan = history.by_month(history.received(spark, small_dir))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(", ^(0[1-9]|1[0-2])/[1-9][0-9]{3}") == 1
+
+
 def test_delays_by_administrator(spark, filings):
     data_dir, *_, rows = filings
     first = R.first_by_key(R.table(data_dir, "fund_registry"), "CNPJ_Fundo")
