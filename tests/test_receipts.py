@@ -226,3 +226,11 @@ def test_usual_times_and_periods_read_like_all_others(spark):
     assert got == ["2025-09-05 10:11:12"] * 2 + ["None"] * 3
     periods = spark.createDataFrame([("07/2025",), (" 07/2025",), ("13/2025",), ("07/0025",), (None,)], "t string")
     assert [r[0] for r in periods.select(find_period_loose(F.col("t"))).collect()] == ["07/2025", "07/2025", None, "07/25", None]
+
+
+def test_months_with_the_year_first_read_like_all_others(spark):
+    texts = [("2025-07",), ("2025-13",), ("1999-07",), ("2025-7",), ("2025-07-01",), ("2025/12",)]
+    periods = spark.createDataFrame(texts, "t string")
+    spaced = F.concat(F.lit(" "), "t")  # not a usual form
+    got = [tuple(r) for r in periods.select(find_period_loose(F.col("t")), find_period_loose(spaced)).collect()]
+    assert all(usual == other for usual, other in got) and got[0][0] == "07/2025"
