@@ -203,6 +203,16 @@ def test_cells_with_several_texts_in_one_place_are_read_alike_in_any_order():
         assert read == {"key": "12345678000271", "status": "A", "protocol": "7"}
 
 
+def test_tasks_read_few_cells_however_well_files_compress(spark, monkeypatch, tmp_path):
+    path = str(tmp_path / "cells")
+    spark.range(40_000).selectExpr("id as doc_id", "0 as sheet", "1 as row", "1 as col", "'value' as text").repartition(40).write.parquet(path)
+    monkeypatch.setattr(cells_source, "CELLS_PER_TASK", 250)
+    tasks = cells_source.enough_tasks(spark.read.parquet(path))
+    with cells_source.few_cells_at_once(spark, tasks):
+        assert tasks == 160 and spark.read.parquet(path).rdd.getNumPartitions() == 40
+    assert spark.read.parquet(path).rdd.getNumPartitions() < 40
+
+
 def test_only_the_last_receipt_of_a_run_of_rows_waits_for_more():
     cells = pa.table({"doc_id": [1] * 6, "row": list(range(6)), "col": [0] * 6, "text": ["Protocolo de Confirmação", "12.345.678/0001-90"] * 3})
     read = whole._read_parts(cells, 4096).select(["local", "key", "part"]).to_pylist()
